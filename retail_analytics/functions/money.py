@@ -29,7 +29,7 @@ def round_half_away_ratio(num: Column, den: Column, scale: int = 0) -> Column:
 def safe_ratio(num: Column, den: Column) -> Column:
     """``num / den`` as a double, null when ``den`` is null or zero."""
     return F.when(den.isNull() | (den == 0), F.lit(None).cast("double")).otherwise(
-        F.try_divide(num.cast(_WORK), den.cast(_WORK)).cast("double"))
+        num.cast("double") / den.cast("double"))
 
 
 def pct_change(current: Column, previous: Column) -> Column:
