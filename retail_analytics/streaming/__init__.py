@@ -1,0 +1 @@
+"""Structured Streaming versions of ingest and the live marts."""
