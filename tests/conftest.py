@@ -43,3 +43,8 @@ def small_location() -> str:
 @pytest.fixture(scope="session")
 def location() -> str:
     return os.path.join(_data_dir(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_location() -> str:
+    return os.path.join(_data_dir(), "odd")

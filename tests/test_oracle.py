@@ -1,5 +1,5 @@
 """Every query that has reference SQL returns what that SQL returns, on the
-sf0.01 tables."""
+sf0.01 tables and on the small tables with nulls, repeats and odd rows."""
 
 from __future__ import annotations
 
@@ -12,3 +12,8 @@ from tests.oracle import compare, sql_names
 @pytest.mark.parametrize("name", sql_names())
 def test_matches_reference_sql(spark, location, name):
     compare(getattr(reports, name)(spark, location), location, name)
+
+
+@pytest.mark.parametrize("name", sql_names())
+def test_matches_reference_sql_on_odd_rows(spark, odd_location, name):
+    compare(getattr(reports, name)(spark, odd_location), odd_location, name)
