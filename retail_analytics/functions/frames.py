@@ -7,7 +7,10 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default bound on rows of a dimension that may be broadcast to every task.
+# Default bounds on a dimension that may be broadcast to every task: bytes of
+# its input files, the number of those files, and rows when it has no files.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+BROADCAST_MAX_FILES = 1_000
 BROADCAST_MAX_ROWS = 500_000
 
 
@@ -26,13 +29,38 @@ def conform(df: DataFrame, spec: str) -> DataFrame:
     return df.select([F.col(name).cast(dtype).alias(name) for name, dtype in parse_columns(spec)])
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+def _input_bytes(df: DataFrame, max_files: int) -> int | None:
+    """Total size of the files ``df`` reads, or None if it reads none or more
+    than ``max_files``. Metadata only: no Spark job runs."""
+    files = df.inputFiles()
+    if not files or len(files) > max_files:
+        return None
+    sc = df.sparkSession.sparkContext
+    jvm, conf = sc._jvm, sc._jsc.hadoopConfiguration()
+    total = 0
+    for name in files:
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
 
-    The check is a bounded count (it stops after ``max_rows + 1`` rows). A
-    larger frame is returned unmarked, so the join falls back to a shuffle
-    join that adaptive execution can still convert at run time.
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES,
+                      max_rows: int = BROADCAST_MAX_ROWS, max_files: int = BROADCAST_MAX_FILES) -> DataFrame:
+    """Mark ``df`` for broadcast only if it is provably small.
+
+    For a frame read from files the bound is the size of those files (the
+    dimensions are projections, filters and aggregates of their scans, so
+    they are never larger than their input); this is a metadata check. A
+    frame with no input files (built in memory) is counted, stopping after
+    ``max_rows + 1`` rows. A larger frame is returned unmarked, so the join
+    falls back to a shuffle join that adaptive execution can still convert
+    at run time.
     """
+    size = _input_bytes(df, max_files)
+    if size is not None:
+        return F.broadcast(df) if size <= max_bytes else df
+    if df.inputFiles():
+        return df
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

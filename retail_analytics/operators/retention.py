@@ -21,7 +21,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_analytics.functions import month_start
+from retail_analytics.functions import bounded_broadcast, month_start
+from retail_analytics.session import materialize
 from retail_analytics.functions.dates import as_date
 
 SEGMENTS = ["new_customer", "revived_customer", "recurring_customer", "recent_customer",
@@ -199,7 +200,23 @@ def _month_grid(spark, start: dt.date, end: dt.date) -> DataFrame:
                                                       F.expr("INTERVAL 1 MONTH"))).alias("m0"))
 
 
-def monthly_labels(lines: DataFrame, sales: DataFrame, customers: DataFrame, start, end) -> tuple[DataFrame, DataFrame]:
+def customer_months(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per known customer and month with any line: units and profit
+    of the month's priced lines (null without any). Lines are left-joined to
+    broadcast product prices and aggregated once, so first purchases and
+    buying flags come from the same pass."""
+    prices = bounded_broadcast(products.select("product_id", "unit_cost_usd", "unit_price_usd"))
+    has_price = F.col("unit_price_usd").isNotNull()
+    profit = (F.col("unit_price_usd") - F.col("unit_cost_usd")) * F.col("quantity")
+    per_month = (lines.join(prices, "product_id", "left")
+                 .groupBy("customer_id", month_start(F.col("order_date")).alias("ymd"))
+                 .agg(F.sum(F.when(has_price, F.col("quantity"))).alias("_q"),
+                      F.sum(F.when(has_price, profit)).alias("_p"),
+                      F.count(F.when(has_price, 1)).alias("_priced")))
+    return known_customers(per_month, customers)
+
+
+def monthly_labels(lines: DataFrame, products: DataFrame, customers: DataFrame, start, end) -> tuple[DataFrame, DataFrame]:
     """Point-in-time labels for every as-of month from ``start`` to ``end``.
 
     Returns ``(labelled, first)``. ``labelled`` has one row per (customer,
@@ -208,14 +225,13 @@ def monthly_labels(lines: DataFrame, sales: DataFrame, customers: DataFrame, sta
     churned there with no window profit. ``first`` is the known customers'
     first order month (``reg_date``).
 
-    A customer-month of sales fans out to the four as-of months whose
-    window holds it, so the work is linear in customer-months.
+    A customer-month fans out to the four as-of months whose window holds
+    it, so the work is linear in customer-months.
     """
     m_start, m_end = _month(start), _month(end)
-    first = known_customers(first_purchases(lines), customers).select("customer_id", "reg_date")
-    per_month = known_customers(sales.groupBy("customer_id", "ymd").agg(
-        F.sum("quantity").alias("_q"), F.sum("profit").alias("_p")), customers)
-    fan = per_month.select("customer_id", "_q", "_p", F.posexplode(F.array(
+    per_month = materialize(customer_months(lines, products, customers))
+    first = materialize(per_month.groupBy("customer_id").agg(F.min("ymd").alias("reg_date")))
+    fan = per_month.where(F.col("_priced") > 0).select("customer_id", "_q", "_p", F.posexplode(F.array(
         *[F.add_months("ymd", k) for k in range(WINDOW_MONTHS)])).alias("_k", "m0"))
     fan = fan.where((F.col("m0") >= as_date(m_start)) & (F.col("m0") <= as_date(m_end)))
     flags = fan.groupBy("customer_id", "m0").agg(
@@ -224,7 +240,9 @@ def monthly_labels(lines: DataFrame, sales: DataFrame, customers: DataFrame, sta
     labelled = flags.join(first, "customer_id").withColumn("customer_type", segment_label(
         *[F.coalesce(F.col(f"_b{k}"), F.lit(False)) for k in range(WINDOW_MONTHS)],
         F.col("reg_date") == F.col("m0")))
-    return labelled.select("customer_id", "m0", "customer_type", "total_profit"), first
+    # The labels feed several aggregates and joins: written once (when the
+    # session has a checkpoint folder) instead of recomputed.
+    return materialize(labelled.select("customer_id", "m0", "customer_type", "total_profit")), first
 
 
 def _known_by_month(first: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -244,11 +262,11 @@ def _known_by_month(first: DataFrame, start: dt.date, end: dt.date) -> DataFrame
             .where(F.col("m0") <= as_date(end)))
 
 
-def churn_segments_by_month(lines: DataFrame, sales: DataFrame, customers: DataFrame, start, end) -> DataFrame:
+def churn_segments_by_month(lines: DataFrame, products: DataFrame, customers: DataFrame, start, end) -> DataFrame:
     """Segment sizes and window profit at every as-of month in a range, each
     month seeing only lines dated up to its last day."""
     m_start, m_end = _month(start), _month(end)
-    labelled, first = monthly_labels(lines, sales, customers, m_start, m_end)
+    labelled, first = monthly_labels(lines, products, customers, m_start, m_end)
     cand = labelled.groupBy("m0", "customer_type").agg(F.sum("total_profit").alias("total_profit"),
                                                        F.count(F.lit(1)).alias("num_customers"))
     labelled_count = labelled.groupBy("m0").agg(F.count(F.lit(1)).alias("_labelled"))
@@ -262,12 +280,12 @@ def churn_segments_by_month(lines: DataFrame, sales: DataFrame, customers: DataF
     return combined.where(F.col("num_customers") > 0).withColumnRenamed("m0", "as_of_month")
 
 
-def segment_transitions(lines: DataFrame, sales: DataFrame, customers: DataFrame, start, end) -> DataFrame:
+def segment_transitions(lines: DataFrame, products: DataFrame, customers: DataFrame, start, end) -> DataFrame:
     """Customers moving from each label at the previous month to each label at
     an as-of month, for as-of months from the month after ``start`` to
     ``end``; ``none`` marks customers without a line by the previous month."""
     m_start, m_end = _month(start), _month(end)
-    labelled, first = monthly_labels(lines, sales, customers, m_start, m_end)
+    labelled, first = monthly_labels(lines, products, customers, m_start, m_end)
     cur = labelled.select("customer_id", "m0", F.col("customer_type").alias("_to"))
     prev = labelled.select("customer_id", F.add_months("m0", 1).alias("m0"), F.col("customer_type").alias("_from"))
     m_first = as_date(_add_months(m_start, 1))

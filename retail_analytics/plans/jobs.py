@@ -108,7 +108,7 @@ def ingest_order_lines(spark: SparkSession, location: str, target: str | None =
     Running the job twice leaves the same tables. Returns the clean table.
     """
     root = target or job_root(spark, "ingest_order_lines")
-    tables = {n: validate_schema(read_table(spark, location, n), n)
+    tables = {n: validate_schema(read_table(spark, location, n, declared=False), n)
               for n in ("order_lines", "customers", "products", "stores")}
     rejections = materialize(Q.line_rejections(L.latest_lines(tables["order_lines"]), tables["customers"],
                                                tables["products"], tables["stores"]))
@@ -195,7 +195,7 @@ def upsert_order_lines(spark: SparkSession, location: str, target: str | None =
     it and re-merging a day changes nothing. Returns the line table."""
     root = target or job_root(spark, "upsert_order_lines")
     table, progress_path = f"{root}/order_lines", f"{root}/_progress.json"
-    order_lines = validate_schema(read_table(spark, location, "order_lines"), "order_lines")
+    order_lines = validate_schema(read_table(spark, location, "order_lines", declared=False), "order_lines")
     progress = read_progress(spark, progress_path)
     last = dt.date.fromisoformat(progress["last_day"]) if progress.get("last_day") else None
     for i, days in enumerate(_steps(_ingest_days(order_lines), last, days_per_step)):
@@ -218,7 +218,7 @@ def incremental_marts_refresh(spark: SparkSession, location: str, target: str |
     mart, which equals a full rebuild over all order lines."""
     root = target or job_root(spark, "incremental_marts_refresh")
     table, mart, progress_path = f"{root}/order_lines", f"{root}/sales_overview", f"{root}/_progress.json"
-    order_lines = validate_schema(read_table(spark, location, "order_lines"), "order_lines")
+    order_lines = validate_schema(read_table(spark, location, "order_lines", declared=False), "order_lines")
     products, stores = read_table(spark, location, "products"), read_table(spark, location, "stores")
     progress = read_progress(spark, progress_path)
     last = dt.date.fromisoformat(progress["last_day"]) if progress.get("last_day") else None

@@ -454,8 +454,7 @@ def segment_spend_tiers(spark: SparkSession, location: str, as_of_month=AS_OF_MO
 
 def _history(spark, location, fn, start, end):
     customers, products = _read(spark, location, "customers", "products")
-    lines = current_lines(spark, location)
-    return fn(lines, L.priced_lines(lines, products), customers, start, end)
+    return fn(current_lines(spark, location), products, customers, start, end)
 
 
 def churn_segments_by_month(spark: SparkSession, location: str, start=HISTORY_START,
@@ -487,8 +486,8 @@ def calendar_from_sales(spark: SparkSession, location: str) -> DataFrame:
     return conform(CAL.calendar_from_sales(current_lines(spark, location)), CALENDAR_COLUMNS)
 
 
-def _raw(spark, location):
-    return {name: read_table(spark, location, name) for name in RAW_TABLES}
+def _raw(spark, location, declared=True):
+    return {name: read_table(spark, location, name, declared) for name in RAW_TABLES}
 
 
 def table_profile(spark: SparkSession, location: str) -> DataFrame:
@@ -499,7 +498,7 @@ def table_profile(spark: SparkSession, location: str) -> DataFrame:
 def raw_null_report(spark: SparkSession, location: str) -> DataFrame:
     """Rows and nulls per column of each raw table; fails on a schema mismatch."""
     from retail_analytics.sources import validate_schema
-    tables = {name: validate_schema(df, name) for name, df in _raw(spark, location).items()}
+    tables = {name: validate_schema(df, name) for name, df in _raw(spark, location, declared=False).items()}
     return conform(Q.raw_null_report(tables), NULL_REPORT_COLUMNS)
 
 

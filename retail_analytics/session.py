@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job wants: adaptive execution (runtime coalescing and skew
 # splitting of shuffles), UTC session time, and ANSI arithmetic left on.
+# The window group limit is off: the latest-version step keeps one row per
+# line key, and with repeated versions this rare (well under 1% of rows) a
+# map-side partial sort before the shuffle drops almost nothing while
+# doubling the sort work of every scan task.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -50,12 +57,22 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` by a reliable checkpoint when one is configured.
+    """Cut the lineage of ``df`` by writing it as a Parquet table under the
+    session's shared checkpoint folder and reading it back.
+
+    Later uses read the written files, so the rows are computed once and
+    stay fixed even if executors are lost. (An eager RDD checkpoint would
+    compute them twice: once to count and once to write.) The files live in
+    the checkpoint folder, which the cluster treats as scratch.
 
     Without a shared checkpoint folder the frame is returned unchanged and is
     recomputed by each action; every caller builds deterministic plans, so the
     result is the same either way.
     """
-    if checkpoint_dir(df.sparkSession) is None:
+    spark = df.sparkSession
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    if not base:
         return df
-    return df.checkpoint(eager=True)
+    path = f"{base.rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -28,11 +28,13 @@ def test_scan_reads_only_needed_columns(spark, small_location):
     assert "delivery_date" not in text and "currency_code" not in text
 
 
-def test_dedup_drops_old_versions_before_shuffle(spark, small_location):
+def test_dedup_is_one_shuffle_on_the_line_key(spark, small_location):
     text = plan(reports.monthly_profit(spark, small_location))
-    assert "WindowGroupLimit" in text
+    assert "hashpartitioning(order_id" in text
+    assert "WindowGroupLimit" not in text or "Partial" not in text
 
 
-def test_sample_filter_reaches_scan(spark, small_location):
+def test_sample_filter_runs_before_the_line_shuffle(spark, small_location):
     text = plan(reports.sampled_sales_lines(spark, small_location))
-    assert text.index("xxhash64") > text.index("WindowGroupLimit") or "Filter" in text
+    shuffle = text.index("hashpartitioning(order_id")
+    assert text.index("xxhash64", shuffle) > shuffle
