@@ -220,15 +220,17 @@ def monthly_labels(lines: DataFrame, products: DataFrame, customers: DataFrame,
     """Point-in-time labels for every as-of month from ``start`` to ``end``.
 
     Returns ``(labelled, first)``. ``labelled`` has one row per (customer,
-    m0) where the customer has priced lines in m0's window, with the label
-    and window profit; every other customer with a line up to m0 is
-    churned there with no window profit. ``first`` is the known customers'
-    first order month (``reg_date``).
+    m0) where the customer has priced lines in m0's window, with the label,
+    window profit and first order month (``reg_date``); every other customer
+    with a line up to m0 is churned there with no window profit. ``first``
+    is the known customers' first order month.
 
     A customer-month fans out to the four as-of months whose window holds
     it, so the work is linear in customer-months.
     """
     m_start, m_end = _month(start), _month(end)
+    # Customer-months and first months are each read twice: written once
+    # (when the session has a checkpoint folder) instead of recomputed.
     per_month = materialize(customer_months(lines, products, customers))
     first = materialize(per_month.groupBy("customer_id").agg(F.min("ymd").alias("reg_date")))
     fan = per_month.where(F.col("_priced") > 0).select("customer_id", "_q", "_p", F.posexplode(F.array(
@@ -240,9 +242,7 @@ def monthly_labels(lines: DataFrame, products: DataFrame, customers: DataFrame,
     labelled = flags.join(first, "customer_id").withColumn("customer_type", segment_label(
         *[F.coalesce(F.col(f"_b{k}"), F.lit(False)) for k in range(WINDOW_MONTHS)],
         F.col("reg_date") == F.col("m0")))
-    # The labels feed several aggregates and joins: written once (when the
-    # session has a checkpoint folder) instead of recomputed.
-    return materialize(labelled.select("customer_id", "m0", "customer_type", "total_profit")), first
+    return labelled.select("customer_id", "m0", "customer_type", "total_profit", "reg_date"), first
 
 
 def _known_by_month(first: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -262,49 +262,78 @@ def _known_by_month(first: DataFrame, start: dt.date, end: dt.date) -> DataFrame
             .where(F.col("m0") <= as_date(end)))
 
 
+def _signed(m0, from_type, to_type, n):
+    return F.struct(m0.alias("m0"), from_type.alias("from_type"), to_type.alias("to_type"),
+                    F.lit(n).cast("bigint").alias("num_customers"))
+
+
 def churn_segments_by_month(lines: DataFrame, products: DataFrame, customers: DataFrame, start, end) -> DataFrame:
     """Segment sizes and window profit at every as-of month in a range, each
-    month seeing only lines dated up to its last day."""
+    month seeing only lines dated up to its last day.
+
+    Customers without a label at a month are churned there; their count is
+    the month's known customers less its labelled ones. Each labelled row
+    adds one to its segment and takes one from the churned count, and the
+    known customers per month add the rest, so the labels are read once and
+    summed in one partially aggregated pass.
+    """
     m_start, m_end = _month(start), _month(end)
     labelled, first = monthly_labels(lines, products, customers, m_start, m_end)
-    cand = labelled.groupBy("m0", "customer_type").agg(F.sum("total_profit").alias("total_profit"),
-                                                       F.count(F.lit(1)).alias("num_customers"))
-    labelled_count = labelled.groupBy("m0").agg(F.count(F.lit(1)).alias("_labelled"))
-    known = (_known_by_month(first, m_start, m_end).where(F.col("m0") >= as_date(m_start))
-             .join(labelled_count, "m0", "left"))
-    quiet = known.select("m0", F.lit("churned_customer").alias("customer_type"),
-                         F.lit(None).cast(cand.schema["total_profit"].dataType).alias("total_profit"),
-                         (F.col("eligible") - F.coalesce(F.col("_labelled"), F.lit(0))).alias("num_customers"))
-    combined = cand.unionByName(quiet).groupBy("m0", "customer_type").agg(
-        F.sum("total_profit").alias("total_profit"), F.sum("num_customers").alias("num_customers"))
+    churned = F.lit("churned_customer")
+    signed = labelled.select(F.inline(F.array(
+        F.struct(F.col("m0"), F.col("customer_type"), F.col("total_profit").alias("_profit"),
+                 F.lit(1).cast("bigint").alias("num_customers")),
+        F.struct(F.col("m0"), churned.alias("customer_type"),
+                 F.lit(None).cast(labelled.schema["total_profit"].dataType).alias("_profit"),
+                 F.lit(-1).cast("bigint").alias("num_customers")))))
+    quiet = (_known_by_month(first, m_start, m_end).where(F.col("m0") >= as_date(m_start))
+             .select("m0", churned.alias("customer_type"),
+                     F.lit(None).cast(labelled.schema["total_profit"].dataType).alias("_profit"),
+                     F.col("eligible").alias("num_customers")))
+    combined = signed.unionByName(quiet).groupBy("m0", "customer_type").agg(
+        F.sum("_profit").alias("total_profit"), F.sum("num_customers").alias("num_customers"))
     return combined.where(F.col("num_customers") > 0).withColumnRenamed("m0", "as_of_month")
 
 
 def segment_transitions(lines: DataFrame, products: DataFrame, customers: DataFrame, start, end) -> DataFrame:
     """Customers moving from each label at the previous month to each label at
     an as-of month, for as-of months from the month after ``start`` to
-    ``end``; ``none`` marks customers without a line by the previous month."""
+    ``end``; ``none`` marks customers without a line by the previous month.
+
+    One ordered pass per customer over their labelled months: the label a
+    month earlier comes from the previous row when it is that month, and a
+    label with no label the next month turns churned there. Customers with
+    no label in either month are churned to churned (first order before the
+    previous month) or none to churned (first order in the month); those
+    counts are the month's known customers less the ones already counted,
+    so every labelled row also takes one from the matching count. All of it
+    is summed in one partially aggregated pass, with no self-join.
+    """
     m_start, m_end = _month(start), _month(end)
     labelled, first = monthly_labels(lines, products, customers, m_start, m_end)
-    cur = labelled.select("customer_id", "m0", F.col("customer_type").alias("_to"))
-    prev = labelled.select("customer_id", F.add_months("m0", 1).alias("m0"), F.col("customer_type").alias("_from"))
+    w = Window.partitionBy("customer_id").orderBy("m0")
+    seq = labelled.select("m0", "customer_type", "reg_date", F.lag("m0").over(w).alias("_pm"),
+                          F.lag("customer_type").over(w).alias("_pt"), F.lead("m0").over(w).alias("_nm"))
+    churned, none = F.lit("churned_customer"), F.lit("none")
+    m0, nxt = F.col("m0"), F.add_months("m0", 1)
+    came_from = (F.when(F.col("_pm") == F.add_months("m0", -1), F.col("_pt"))
+                 .when(F.col("reg_date") < m0, churned).otherwise(none))
+    unseen = F.when(F.col("reg_date") < m0, churned).otherwise(none)
+    # The month after a label, when the customer has no label then.
+    left = F.when(F.col("_nm").isNull() | (F.col("_nm") != nxt), nxt)
+    events = seq.select(F.inline(F.array(
+        _signed(m0, came_from, F.col("customer_type"), 1),
+        _signed(m0, unseen, churned, -1),
+        _signed(left, F.col("customer_type"), churned, 1),
+        _signed(left, churned, churned, -1))))
     m_first = as_date(_add_months(m_start, 1))
-    pairs = (cur.join(prev, ["customer_id", "m0"], "full")
-             .where((F.col("m0") >= m_first) & (F.col("m0") <= as_date(m_end)))
-             .join(first, "customer_id"))
-    from_type = F.coalesce(F.col("_from"), F.when(F.col("reg_date") < F.col("m0"), F.lit("churned_customer"))
-                           .otherwise(F.lit("none")))
-    to_type = F.coalesce(F.col("_to"), F.lit("churned_customer"))
-    moved = pairs.groupBy("m0", from_type.alias("from_type"), to_type.alias("to_type")).agg(
-        F.count(F.lit(1)).alias("num_customers"))
-    seen = pairs.groupBy("m0").agg(F.count(F.when(F.col("reg_date") < F.col("m0"), 1)).alias("_old"),
-                                   F.count(F.when(F.col("reg_date") == F.col("m0"), 1)).alias("_fresh"))
-    known = _known_by_month(first, m_start, m_end).where(F.col("m0") >= m_first).join(seen, "m0", "left")
-    stay = known.select("m0", F.lit("churned_customer").alias("from_type"), F.lit("churned_customer").alias("to_type"),
-                        (F.col("eligible") - F.col("joined") - F.coalesce(F.col("_old"), F.lit(0))).alias("num_customers"))
-    arrive = known.select("m0", F.lit("none").alias("from_type"), F.lit("churned_customer").alias("to_type"),
-                          (F.col("joined") - F.coalesce(F.col("_fresh"), F.lit(0))).alias("num_customers"))
-    combined = moved.unionByName(stay).unionByName(arrive).groupBy("m0", "from_type", "to_type").agg(
+    events = events.where((F.col("m0") >= m_first) & (F.col("m0") <= as_date(m_end)))
+    known = _known_by_month(first, m_start, m_end).where(F.col("m0") >= m_first)
+    stay = known.select("m0", churned.alias("from_type"), churned.alias("to_type"),
+                        (F.col("eligible") - F.col("joined")).alias("num_customers"))
+    arrive = known.select("m0", none.alias("from_type"), churned.alias("to_type"),
+                          F.col("joined").alias("num_customers"))
+    combined = events.unionByName(stay).unionByName(arrive).groupBy("m0", "from_type", "to_type").agg(
         F.sum("num_customers").alias("num_customers"))
     return combined.where(F.col("num_customers") > 0).withColumnRenamed("m0", "as_of_month")
 
