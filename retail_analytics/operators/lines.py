@@ -20,10 +20,10 @@ PRODUCT_COLUMNS = ["product_id", "product_name", "category", "subcategory",
 def latest_lines(order_lines: DataFrame) -> DataFrame:
     """Per (order_id, line_item) the row with the latest ``ingested_at``.
 
-    One shuffle on the line key, then one sort per key group. (Spark can
-    also drop older versions before the shuffle, at the price of a sort in
-    every scan task; ``session.RECOMMENDED_CONF`` turns that off because
-    older versions are rare.)
+    One shuffle on the line key. The top-1 filter on the row number lets
+    Spark keep one row per key in every scan task before the shuffle (a
+    partial window group limit), so a key with very many copies or versions
+    reaches its reducer as one row per scan task, not as all of its rows.
     """
     w = Window.partitionBy("order_id", "line_item").orderBy(F.col("ingested_at").desc())
     return (order_lines.withColumn("_version", F.row_number().over(w))

@@ -8,15 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job wants: adaptive execution (runtime coalescing and skew
 # splitting of shuffles), UTC session time, and ANSI arithmetic left on.
-# The window group limit is off: the latest-version step keeps one row per
-# line key, and with repeated versions this rare (well under 1% of rows) a
-# map-side partial sort before the shuffle drops almost nothing while
-# doubling the sort work of every scan task.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -165,3 +165,15 @@ def test_restated_line_keeps_latest(spark, t):
     latest = L.latest_lines(raw)
     assert latest.count() == 11
     assert latest.where("order_id = 100").first().quantity == 1
+
+
+def test_hot_line_key_with_many_copies_keeps_latest(spark, t):
+    # One line key holds most rows: 3,000 exact copies of its first version
+    # spread over many partitions, plus one later restatement.
+    line = t["order_lines"].where("order_id = 100 AND line_item = 1")
+    copies = line.withColumn("_n", F.explode(F.sequence(F.lit(1), F.lit(3000)))).drop("_n").repartition(16)
+    later = line.withColumn("quantity", F.lit(7)).withColumn("ingested_at", line.ingested_at + F.expr("INTERVAL 1 HOUR"))
+    raw = t["order_lines"].unionByName(copies).unionByName(later)
+    latest = L.latest_lines(raw)
+    assert latest.count() == t["order_lines"].select("order_id", "line_item").distinct().count()
+    assert [r.quantity for r in latest.where("order_id = 100 AND line_item = 1").collect()] == [7]

@@ -28,10 +28,10 @@ def test_scan_reads_only_needed_columns(spark, small_location):
     assert "delivery_date" not in text and "currency_code" not in text
 
 
-def test_dedup_is_one_shuffle_on_the_line_key(spark, small_location):
+def test_dedup_keeps_one_row_per_key_before_the_shuffle(spark, small_location):
     text = plan(reports.monthly_profit(spark, small_location))
-    assert "hashpartitioning(order_id" in text
-    assert "WindowGroupLimit" not in text or "Partial" not in text
+    shuffle = text.index("hashpartitioning(order_id")
+    assert "WindowGroupLimit" in text[shuffle:]
 
 
 def test_sample_filter_runs_before_the_line_shuffle(spark, small_location):
