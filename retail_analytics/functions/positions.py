@@ -20,8 +20,8 @@ def global_positions(df: DataFrame, order_cols: list[str], name: str = "position
     range-partitioned rows read the same shuffle, so the counts and the rows
     always agree. Only one row per range reaches the offsets table.
     ``total_name``, if given, adds the number of rows to every row. When
-    the session has a shared checkpoint folder the ranged rows are
-    checkpointed, which also fixes them against recomputation.
+    the session has a shared checkpoint folder the ranged rows are written
+    there and read back, which also fixes them against recomputation.
     """
     spark = df.sparkSession
     extra = [c for c in df.columns if c not in order_cols]
