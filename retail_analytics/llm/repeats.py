@@ -28,10 +28,10 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 GRAM = 16  # bytes of the strings whose smallest hash represents a window
 BLOCK_BYTES = 4 << 20  # text of a block of documents
-# A hash found in more blocks than this sends each window on its own, to a task
-# chosen by the window's content, so that no task gets all surroundings of a
-# very common passage.
-COMMON_BLOCKS = 64
+# A hash found in more documents than this sends each window on its own, to a
+# task chosen by the window's content, so that no task gets all surroundings of
+# a very common passage. A task holds under 100 bytes for each document up to it.
+COMMON_DOCUMENTS = 1_000_000
 NO_ID = np.iinfo(np.int64).max  # stands for a null id, which counts as the largest
 _ODD = np.random.default_rng(7).integers(1 << 62, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -196,17 +196,16 @@ def remove_repeats(documents: DataFrame, length: int = 50, keep: list | None = N
         parts = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
         return pa.table({"task": pa.array([to[p.start] for p in parts], pa.int32()),
                          "block": pa.array([key[0].as_py()] * len(parts), pa.int32()),
-                         "data": pa.array([pack(np.diff(codes[p].astype(np.uint32), prepend=np.uint32(0)), counts[p] > 1)
+                         "data": pa.array([pack(np.diff(codes[p].astype(np.uint32), prepend=np.uint32(0)), counts[p].astype(np.uint32))
                                            for p in parts], pa.binary())})
 
     def answer_hashes(key: tuple, sent: pa.Table) -> pa.Table:
-        parts = [unpack(d, np.uint32, np.bool_) for d in sent["data"].to_pylist()]
+        parts = [unpack(d, np.uint32, np.uint32) for d in sent["data"].to_pylist()]
         codes = [np.cumsum(delta, dtype=np.uint32) for delta, _ in parts]
-        known, places, blocks_with = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
-        shared = blocks_with > 1
-        shared[places[np.concatenate([twice for _, twice in parts])]] = True
-        chosen = np.split(shared[places], np.cumsum([len(c) for c in codes])[:-1])
-        common = np.split(blocks_with[places] > COMMON_BLOCKS, np.cumsum([len(c) for c in codes])[:-1])
+        _, places = np.unique(np.concatenate(codes), return_inverse=True)
+        with_it = np.bincount(places, np.concatenate([counts for _, counts in parts]))[places]
+        cuts = np.cumsum([len(c) for c in codes])[:-1]
+        chosen, common = np.split(with_it > 1, cuts), np.split(with_it > COMMON_DOCUMENTS, cuts)
         base = np.uint64(key[0].as_py()) << np.uint64(32)
         return pa.table({"block": sent["block"].cast(pa.int32()),
                          "data": pa.array([pack(c[s] | base, m[s]) for c, s, m in zip(codes, chosen, common)], pa.binary())})

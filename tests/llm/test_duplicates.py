@@ -85,9 +85,9 @@ def slow_removal(rows, length):
     return sorted(out)
 
 
-@pytest.mark.parametrize("common", [64, 1])
+@pytest.mark.parametrize("common", [1_000_000, 1])
 def test_repeats_equal_brute_force(spark, monkeypatch, common):
-    monkeypatch.setattr(repeats, "COMMON_BLOCKS", common)
+    monkeypatch.setattr(repeats, "COMMON_DOCUMENTS", common)
     monkeypatch.setattr(repeats, "BLOCK_BYTES", 4000)
     rng = random.Random(common)
     letters = lambda n: "".join(rng.choices("abcdé ", k=n))
