@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -14,6 +15,18 @@ MEMO_WORDS = 1_000_000
 BATCH_ROWS = 500
 
 
+LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
+
+
+def split_words(text: str) -> list[str]:
+    """``text`` cut at each space that a character other than white space follows.
+
+    The space belongs to the word after it: words but the first start with one
+    that is left out here.
+    """
+    return re.split(r" (?=\S)", text) if LOOSE_SPACE.search(text) else text.split(" ")
+
+
 class Memo(dict):
     """A dict that makes missing values with ``make`` and stays bounded."""
 

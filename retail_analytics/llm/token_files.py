@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retail_analytics.llm.batches import MEMO_WORDS
+from retail_analytics.llm.batches import MEMO_WORDS, split_words
 
 BLOCK_IDS = 65_536
 # A chunk is closed once it holds this many ids; it holds whole documents.
@@ -74,21 +75,21 @@ class Encoder:
             raise ValueError("only byte-level models without a normalizer")
         added = [re.escape(t.content) for t in self.library.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(added) or "(?!)")
-        self.words: dict[str, list[int]] = {}
-
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
-        cut = []
-        for text in texts:
-            first, *rest = re.split(r" (?=\S)", text)
-            cut.append([text] if self.added.search(text) else [first, *[" " + word for word in rest]])
-        new = set(chain.from_iterable(cut)).difference(self.words)
+        self.words: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian 32-bit integers."""
+        cut = [[text] if self.added.search(text) else split_words(text) for text in texts]
+        starts = self._encode([words[0] for words in cut])
+        new = set(chain.from_iterable(words[1:] for words in cut)).difference(self.words)
         if len(self.words) + len(new) > MEMO_WORDS:
             self.words.clear()
-            new = set(chain.from_iterable(cut))
-        new = list(new)
-        self.words.update(zip(new, (e.ids for e in self.library.encode_batch_fast(new, add_special_tokens=False))))
-        for words in cut:
-            yield list(chain.from_iterable(map(self.words.__getitem__, words)))
+            new = set(chain.from_iterable(words[1:] for words in cut))
+        self.words.update(zip(new, self._encode([" " + word for word in new])))
+        return [start + b"".join(map(self.words.__getitem__, words[1:])) for start, words in zip(starts, cut)]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @lru_cache(maxsize=2)
@@ -113,13 +114,14 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
             .select(F.spark_partition_id().alias("shard"), "doc_id", "text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        end = np.array([end_id], "<u4").tobytes()
         shard, start, size, docs, held = 0, 0, 0, [], []
 
         def chunk() -> pa.RecordBatch:
-            ids = np.concatenate(held)
+            ids = np.frombuffer(b"".join(held), "<u4")
             return pa.RecordBatch.from_arrays(
                 [pa.array([shard], pa.int32()), pa.array([start], pa.int64()), pa.array([len(ids)], pa.int64()),
-                 pa.array([docs], pa.list_(pa.int64())), pa.array([[len(h) for h in held]], pa.list_(pa.int64())),
+                 pa.array([docs], pa.list_(pa.int64())), pa.array([[len(h) // 4 for h in held]], pa.list_(pa.int64())),
                  pa.array([pack_ids(ids)], pa.binary())],
                 names=["shard", "start", "n_ids", "doc_ids", "lengths", "ids"])
 
@@ -130,8 +132,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
                 encoded = _encoder(tokenizer_file).encode(part["text"].to_pylist())
                 for doc_id, ids in zip(part["doc_id"].to_pylist(), encoded):
                     docs.append(doc_id)
-                    held.append(np.array([*ids, end_id], "<u4"))
-                    size += len(held[-1])
+                    held.append(ids + end)
+                    size += len(held[-1]) // 4
                     if size >= CHUNK_IDS:
                         yield chunk()
                         start, size, docs, held = start + size, 0, [], []

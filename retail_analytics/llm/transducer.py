@@ -5,18 +5,23 @@ from __future__ import annotations
 import codecs
 import json
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, zip_longest
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from retail_analytics.llm.batches import Memo, map_texts
+from retail_analytics.llm.batches import Memo, map_texts, split_words
 from retail_analytics.llm.merging import merge_pairs
 
 
+SHORT = 40  # symbols up to which scanning all pairs beats a heap
+NEVER = 1 << 60
+
+
 def sufficient_lookahead(merges: Iterable[tuple[tuple[str, ...], int]]) -> int:
     """How many further symbols can change the tokens before a position.
 
@@ -42,6 +47,24 @@ def sufficient_lookahead(merges: Iterable[tuple[tuple[str, ...], int]]) -> int:
     return longest
 
 
+def merge_short(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str | None]:
+    """What ``merge_pairs`` returns, found faster for the few symbols of most words."""
+    out, places = symbols[:], list(range(len(symbols)))
+    rest = [ranks.get(pair, NEVER) for pair in zip(out, out[1:])]
+    while rest and (least := min(rest)) < NEVER:
+        i = rest.index(least)
+        out[i] += out[i + 1]
+        del out[i + 1], places[i + 1], rest[i]
+        if i < len(rest):
+            rest[i] = ranks.get((out[i], out[i + 1]), NEVER)
+        if i:
+            rest[i - 1] = ranks.get((out[i - 1], out[i]), NEVER)
+    merged: list[str | None] = [None] * len(symbols)
+    for place, token in zip(places, out):
+        merged[place] = token
+    return merged
+
+
 class Transducer:
     """Encodes and decodes as the ``tokenizers`` library does with the same file.
 
@@ -72,7 +95,10 @@ class Transducer:
         self.specials = re.compile(f"({'|'.join(map(re.escape, self.added)) or '(?!)'})")
         self.tokens = {i: t for t, i in chain(self.ids.items(), self.added.items())}
         self.byte_level = spec.get("decoder") is not None
-        self.words, self.pieces = Memo(self._word), Memo(lambda piece: tuple(self.stream(piece)))
+        self.words = Memo(lambda word: self._word(" " + word))
+        self.pieces = Memo(lambda piece: array("i", self.stream(piece)).tobytes())
+        # Marks that a word's last letter is always parted from.
+        self.marks = [m for m in ".," if [p for p, _ in self.splitter.pre_tokenize_str("é" + m)][1:] == [m]]
 
     def _symbols(self, token: str) -> tuple[str, ...]:
         if self.end and token.endswith(self.end):
@@ -80,29 +106,33 @@ class Transducer:
             return (*body[:-1], body[-1:] + self.end)
         return tuple(token)
 
-    def encode(self, text: str) -> Iterator[int]:
-        """The ids of ``text`` as they become final; added tokens in it keep their own ids."""
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text`` as 32-bit integers; added tokens in it keep their own ids."""
         if not self.specials.search(text):
             return self._plain(text)
         parts = self.specials.split(text)
-        return chain.from_iterable(chain(self._plain(part), (self.added[special],) if special else ())
-                                   for part, special in zip_longest(parts[::2], parts[1::2]))
+        return b"".join(array("i", [self.added[part]]).tobytes() if i % 2 else self._plain(part) for i, part in enumerate(parts))
 
-    def _plain(self, text: str) -> Iterator[int]:
-        # No token reaches across a space that another character follows; the
-        # space belongs to what follows it, and only some models keep it.
-        first, *rest = re.split(r" (?=\S)", text)
-        return chain.from_iterable(map(self.words.__getitem__, (first, *(" " + part for part in rest))))
+    def _plain(self, text: str) -> bytes:
+        # No token reaches across a space that another character follows.
+        words = split_words(text)
+        return self._word(words[0]) + b"".join(map(self.words.__getitem__, words[1:]))
 
-    def _word(self, word: str) -> tuple[int, ...]:
+    def _word(self, word: str) -> bytes:
+        if word[-1:] in self.marks and word[-2:-1].isalpha():
+            return self._word(word[:-1]) + self.pieces[word[-1]]
         if self.normalizer:
             word = self.normalizer.normalize_str(word)
-        return tuple(chain.from_iterable(self.pieces[piece] for piece, _ in self.splitter.pre_tokenize_str(word)))
+        return b"".join([self.pieces[piece] for piece, _ in self.splitter.pre_tokenize_str(word)])
 
     def stream(self, piece: str) -> Iterator[int]:
         """The ids of one piece of byte-level symbols, each as soon as it is final."""
-        held: list[str] = []
         size, last = 2 * self.lookahead, len(piece) - 1
+        if last < SHORT:
+            merged = merge_short([*piece[:-1], piece[-1:] + self.end], self.ranks)
+            yield from (self.ids[token] for token in merged if token in self.ids)
+            return
+        held: list[str] = []
         for i, symbol in enumerate(piece):
             held.append(symbol if i < last else symbol + self.end)
             if len(held) < size and i < last:
@@ -152,9 +182,9 @@ def encode_and_decode(documents: DataFrame, tokenizer_file: str, keep: list | No
     """
     def run(texts: list[str]) -> dict:
         coder = _transducer(tokenizer_file)
-        ids = [list(coder.encode(t)) for t in texts]
+        ids = [np.frombuffer(coder.encode(t), np.int32) for t in texts]
         offsets = pa.array(np.fromiter(accumulate(map(len, ids), initial=0), np.int32, len(ids) + 1))
-        flat = pa.array(np.fromiter(chain.from_iterable(ids), np.int32))
-        return {"ids": pa.ListArray.from_arrays(offsets, flat), "decoded": [coder.decode(i) for i in ids]}
+        return {"ids": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids))),
+                "decoded": [coder.decode(i.tolist()) for i in ids]}
 
     return map_texts(documents, run, "ids array<int>, decoded string", keep)
