@@ -28,12 +28,13 @@ def approx_spend_percentiles(sales: DataFrame, lower=0.01, upper=0.99, accuracy:
                      F.percentile_approx("total_revenue", upper, accuracy).alias("q3"))
 
 
-def approx_sales_overview(sales: DataFrame, stores: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """The dashboard mart with distinct orders estimated by HyperLogLog++."""
+def approx_sales_overview(sales: DataFrame, stores: DataFrame, precision: int = 12) -> DataFrame:
+    """The dashboard mart with distinct orders estimated by HyperLogLog sketches
+    of 2**``precision`` registers, which stay a few bytes long for small groups."""
     located = sales.join(bounded_broadcast(stores.select("store_id", "country", "state")), "store_id")
     return (located.groupBy("ymd", "product_name", "country", "state", "category", "subcategory")
             .agg(F.sum("profit").alias("total_profit"), F.sum("revenue").alias("total_revenue"),
-                 F.greatest(F.approx_count_distinct("order_id", rsd), F.lit(1)).alias("approx_orders")))
+                 F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("order_id", precision)), F.lit(1)).alias("approx_orders")))
 
 
 def line_sample_filter(fraction: float, seed: int) -> F.Column:

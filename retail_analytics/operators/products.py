@@ -10,15 +10,11 @@ from retail_analytics.functions import bounded_broadcast
 # Subcategories handled in one pass of the pair counters; more are handled
 # in further passes of the same width, so the plan width stays bounded.
 PAIR_COLUMNS_PER_PASS = 64
-MAX_SUBCATEGORIES = 100_000
 
 
 def _subcategory_list(products: DataFrame) -> list[str]:
     """The distinct subcategories of the product dimension, sorted."""
-    values = products.select("subcategory").where(F.col("subcategory").isNotNull()).distinct()
-    rows = values.limit(MAX_SUBCATEGORIES + 1).collect()
-    if len(rows) > MAX_SUBCATEGORIES:
-        raise ValueError(f"more than {MAX_SUBCATEGORIES} subcategories")
+    rows = products.select("subcategory").where("subcategory IS NOT NULL").distinct().collect()
     return sorted(r[0] for r in rows)
 
 
@@ -42,6 +38,8 @@ def _pair_counts(rows: DataFrame, order_col: str, weight: str, left_key: str,
     """
     w = Window.partitionBy("order_id").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     results = []
+    # Without any subcategory, one pass over a name that no row has gives the empty result.
+    subcategories = subcategories or [""]
     for start in range(0, len(subcategories), PAIR_COLUMNS_PER_PASS):
         chunk = subcategories[start:start + PAIR_COLUMNS_PER_PASS]
         running = {f"_r{i}": F.coalesce(F.sum(F.when(F.col("subcategory") == F.lit(s), F.col(weight))).over(w),

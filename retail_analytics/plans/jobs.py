@@ -3,8 +3,9 @@ report runs.
 
 Every job takes the raw tables' location and a target folder. Tables are
 Parquet folders under the target. Replacements go through
-``sources.replace_table`` (write aside, then swap), so a reader never sees a
-half-written table and a job stopped midway leaves the previous version.
+``sources.replace_table`` (a new version, then one switch) and are read with
+``sources.read_mart``, so a reader always finds a whole table and a job
+stopped midway leaves the previous version.
 Progress of multi-step jobs is a small JSON file under the target, written
 after each finished step; a rerun resumes after the last one recorded.
 
@@ -33,8 +34,8 @@ from retail_analytics.operators import sales as S
 from retail_analytics.operators.quality import utc_date
 from retail_analytics.plans import reports as R
 from retail_analytics.session import checkpoint_dir, materialize
-from retail_analytics.sources import read_table, replace_table, validate_schema, write_mart
-from retail_analytics.sources.marts import path_exists
+from retail_analytics.sources import read_mart, read_table, replace_table, validate_schema, write_mart
+from retail_analytics.sources.marts import get_text, path_exists, put_text, table_exists
 
 # Ingestion days merged per step by the day-batch jobs. Merging is "latest
 # version wins" per line key, which is associative, so merging several
@@ -53,45 +54,14 @@ def job_root(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/retail_analytics_jobs/{name}/{uuid.uuid4().hex[:12]}"
 
 
-def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
 def read_progress(spark: SparkSession, path: str) -> dict:
     """The progress record at ``path``, or an empty one."""
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return {}
-    stream = fs.open(jpath)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        text = "".join(iter(reader.readLine, None))
-    finally:
-        stream.close()
-    return json.loads(text) if text else {}
+    return json.loads(get_text(spark, path) or "{}")
 
 
 def write_progress(spark: SparkSession, path: str, record: dict) -> None:
-    """Write the progress record: to a sibling file first, then renamed over
-    the old one, so the record is never half written."""
-    fs, jpath = _fs(spark, path)
-    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:8]}.tmp")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(json.dumps(record, sort_keys=True).encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    if not fs.rename(tmp, jpath):
-        raise OSError(f"could not record progress at {path}")
+    """Replace the progress record in one step."""
+    put_text(spark, path, json.dumps(record, sort_keys=True))
 
 
 # ---------------------------------------------------------------- ingest
@@ -114,11 +84,23 @@ def ingest_order_lines(spark: SparkSession, location: str, target: str | None =
                                                tables["products"], tables["stores"]))
     clean_path, quarantine_path = f"{root}/clean_order_lines", f"{root}/quarantine_order_lines"
     replace_table(conform(Q.clean_lines(rejections), R.LINE_COLUMNS), clean_path, partition_by=None)
-    rejected = conform(Q.quarantined_lines(rejections), R.QUARANTINE_COLUMNS)
-    if path_exists(spark, quarantine_path):
-        rejected = materialize(rejected.unionByName(_read_parquet(spark, quarantine_path)).distinct())
-    replace_table(rejected, quarantine_path)
-    return conform(_read_parquet(spark, clean_path), R.LINE_COLUMNS)
+    _append_rejections(spark, conform(Q.quarantined_lines(rejections), R.QUARANTINE_COLUMNS), quarantine_path)
+    return conform(read_mart(spark, clean_path), R.LINE_COLUMNS)
+
+
+def _append_rejections(spark: SparkSession, rejected: DataFrame, path: str) -> None:
+    # Rows already in quarantine are not written again, whichever run met them.
+    if table_exists(spark, path):
+        rejected = materialize(rejected.subtract(read_mart(spark, path)))
+    write_mart(rejected, path, mode="append")
+
+
+def quarantine_order_lines(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Append the current line versions that break a validation rule to the
+    quarantine table, each once, and return them with the rule."""
+    rejected = materialize(R.quarantine_order_lines(spark, location))
+    _append_rejections(spark, rejected, f"{target or job_root(spark, 'quarantine_order_lines')}/quarantine_order_lines")
+    return rejected
 
 
 # ------------------------------------------------------- day-batch merges
@@ -131,7 +113,8 @@ def _ingest_days(order_lines: DataFrame) -> list[dt.date]:
 
 
 def _steps(days: list[dt.date], after, per_step: int) -> list[list[dt.date]]:
-    pending = [d for d in days if after is None or d > after]
+    # The last merged day comes again: more of it may have arrived since.
+    pending = [d for d in days if after is None or d >= after]
     return [pending[i:i + per_step] for i in range(0, len(pending), per_step)]
 
 
@@ -143,49 +126,65 @@ def _batch(order_lines: DataFrame, days: list[dt.date]) -> DataFrame:
     return order_lines.where((F.col("ingested_at") >= F.lit(lo)) & (F.col("ingested_at") < F.lit(hi)))
 
 
-def merge_lines(spark: SparkSession, batch: DataFrame, table: str) -> list[dt.date]:
+LINE_KEY = ["order_id", "line_item"]
+
+
+def in_months(months: list[dt.date | None]) -> F.Column:
+    """Whether a row's ``ymd`` is one of ``months``, where None stands for a missing date."""
+    known = F.coalesce(F.col("ymd").isin([m for m in months if m is not None]), F.lit(False))
+    return known | F.col("ymd").isNull() if None in months else known
+
+
+def write_months(rows: DataFrame, table: str, months: list[dt.date | None]) -> None:
+    """Replace the ``months`` of a table partitioned by ``ymd`` with ``rows``.
+
+    Spark swaps the partitions that the rows fall in; a month left without
+    rows gets an empty file.
+    """
+    rows = materialize(rows)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ymd").parquet(table)
+    present = {r["ymd"] for r in rows.select("ymd").distinct().collect()}
+    for month in set(months) - present:
+        name = month.isoformat() if month else "__HIVE_DEFAULT_PARTITION__"
+        rows.drop("ymd").limit(0).write.mode("overwrite").parquet(f"{table}/ymd={name}")
+
+
+def merge_lines(spark: SparkSession, batch: DataFrame, table: str) -> list[dt.date | None]:
     """Merge ``batch`` into the line table at ``table``, partitioned by order
-    month; returns the months whose rows changed.
+    month; returns the months to refresh in whatever is built on it.
 
     Per key the row with the greatest ``ingested_at`` wins, an incoming row
     also winning a tie (rows equal in key and time are identical). Only the
-    order months of incoming rows and of the rows they replace are
-    rewritten; a key moving to another month is removed from its old one.
+    order months of incoming rows and of the rows they replace are rewritten;
+    a key moving to another month is removed from its old one.
+
+    The months are recorded before the table changes and stay recorded until
+    ``finish_merge``. If a run stops in between, merging the batch again
+    returns them too and repairs what was half written, also a key left in
+    two months.
     """
-    incoming = L.latest_lines(batch).withColumn("ymd", month_start(F.col("order_date")))
-    if not path_exists(spark, table):
-        incoming = materialize(incoming)
-        months = [r["ymd"] for r in incoming.select("ymd").distinct().collect()]
-        write_mart(incoming, table, mode="errorifexists", partition_by=["ymd"])
-        return sorted(months)
-    stored = _read_parquet(spark, table)
-    keys = incoming.select("order_id", "line_item", F.col("ingested_at").alias("_new_at"))
-    replaced = (stored.select("order_id", "line_item", "ingested_at", "ymd")
-                .join(keys, ["order_id", "line_item"])
-                .where(F.col("_new_at") >= F.col("ingested_at")))
-    winners = (incoming.join(stored.select("order_id", "line_item", F.col("ingested_at").alias("_old_at")),
-                             ["order_id", "line_item"], "left")
-               .where(F.col("_old_at").isNull() | (F.col("ingested_at") >= F.col("_old_at")))
-               .drop("_old_at"))
-    winners = materialize(winners)
-    months = sorted({r["ymd"] for r in winners.select("ymd").distinct().collect()}
-                    | {r["ymd"] for r in replaced.select("ymd").distinct().collect()})
+    incoming = materialize(L.latest_lines(batch).withColumn("ymd", month_start(F.col("order_date"))))
+    record = f"{table}_months.json"
+    months = {dt.date.fromisoformat(m) if m else None for m in read_progress(spark, record).get("months", [])}
+    stored = spark.read.schema(incoming.schema).parquet(table) if path_exists(spark, table) else incoming.limit(0)
+    # One pass over the stored keys finds the rows that the batch meets.
+    met = materialize(stored.select(*LINE_KEY, F.col("ingested_at").alias("_at"), F.col("ymd").alias("_month"))
+                      .join(incoming.select(*LINE_KEY), LINE_KEY))
+    latest = met.groupBy(*LINE_KEY).agg(F.max("_at").alias("_at"))
+    winners = materialize(incoming.join(latest, LINE_KEY, "left").where("_at IS NULL OR ingested_at >= _at").drop("_at"))
+    months |= {r[0] for r in winners.select("ymd").union(
+        met.join(winners.select(*LINE_KEY), LINE_KEY, "left_semi").select("_month")).distinct().collect()}
     if not months:
         return []
-    touched = stored.where(F.col("ymd").isin(months))
-    kept = touched.join(winners.select("order_id", "line_item"), ["order_id", "line_item"], "left_anti")
-    rewritten = materialize(kept.unionByName(winners.select(*stored.columns)))
-    # Spark swaps only the partitions present in the written rows; a month
-    # left empty is cleared by writing it alone.
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rewritten.write.mode("overwrite").partitionBy("ymd").parquet(table)
-    present = {r["ymd"] for r in rewritten.select("ymd").distinct().collect()}
-    for m in months:
-        if m not in present:
-            fs, jpath = _fs(spark, f"{table}/ymd={m.isoformat()}")
-            if fs.exists(jpath):
-                fs.delete(jpath, True)
-    return months
+    write_progress(spark, record, {"months": [m.isoformat() if m else None for m in months]})
+    kept = stored.where(in_months(list(months))).join(winners.select(*LINE_KEY), LINE_KEY, "left_anti")
+    write_months(kept.unionByName(winners), table, list(months))
+    return sorted(months, key=lambda m: m or dt.date.min)
+
+
+def finish_merge(spark: SparkSession, table: str) -> None:
+    """Forget the months of the last merge, once all that is built on them is written."""
+    write_progress(spark, f"{table}_months.json", {})
 
 
 def upsert_order_lines(spark: SparkSession, location: str, target: str | None = None,
@@ -202,8 +201,9 @@ def upsert_order_lines(spark: SparkSession, location: str, target: str | None =
         if max_steps is not None and i >= max_steps:
             break
         merge_lines(spark, _batch(order_lines, days), table)
+        finish_merge(spark, table)
         write_progress(spark, progress_path, {"last_day": days[-1].isoformat()})
-    return conform(_read_parquet(spark, table), R.LINE_COLUMNS)
+    return conform(read_mart(spark, table), R.LINE_COLUMNS)
 
 
 def _overview_months(lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
@@ -222,22 +222,16 @@ def incremental_marts_refresh(spark: SparkSession, location: str, target: str |
     products, stores = read_table(spark, location, "products"), read_table(spark, location, "stores")
     progress = read_progress(spark, progress_path)
     last = dt.date.fromisoformat(progress["last_day"]) if progress.get("last_day") else None
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for i, days in enumerate(_steps(_ingest_days(order_lines), last, days_per_step)):
         if max_steps is not None and i >= max_steps:
             break
         months = merge_lines(spark, _batch(order_lines, days), table)
         if months:
-            lines = _read_parquet(spark, table).where(F.col("ymd").isin(months))
-            fresh = materialize(conform(_overview_months(lines, products, stores), R.SALES_OVERVIEW_COLUMNS))
-            fresh.write.mode("overwrite").partitionBy("ymd").parquet(mart)
-            present = {r["ymd"] for r in fresh.select("ymd").distinct().collect()}
-            for m in months:
-                fs, jpath = _fs(spark, f"{mart}/ymd={m.isoformat()}")
-                if m not in present and fs.exists(jpath):
-                    fs.delete(jpath, True)
+            lines = read_mart(spark, table).where(in_months(months))
+            write_months(conform(_overview_months(lines, products, stores), R.SALES_OVERVIEW_COLUMNS), mart, months)
+        finish_merge(spark, table)
         write_progress(spark, progress_path, {"last_day": days[-1].isoformat()})
-    return conform(_read_parquet(spark, mart), R.SALES_OVERVIEW_COLUMNS)
+    return conform(read_mart(spark, mart), R.SALES_OVERVIEW_COLUMNS)
 
 
 # -------------------------------------------------------- mart refreshes
@@ -252,37 +246,39 @@ def refresh_sales_overview_mart(spark: SparkSession, location: str, target: str
     replace_table(conform(S.sales_overview(L.priced_lines(lines, products), stores), R.SALES_OVERVIEW_COLUMNS),
                   f"{root}/sales_overview")
     replace_table(conform(CAL.calendar_from_sales(lines), R.CALENDAR_COLUMNS), f"{root}/calendar")
-    return conform(_read_parquet(spark, f"{root}/sales_overview"), R.SALES_OVERVIEW_COLUMNS)
+    return conform(read_mart(spark, f"{root}/sales_overview"), R.SALES_OVERVIEW_COLUMNS)
 
 
 def churn_report_job(spark: SparkSession, location: str, target: str | None = None,
                      as_of_month=R.AS_OF_MONTH) -> DataFrame:
-    """Churn report for one as-of month: per-customer segments, the segment
-    summary, spend positions and the 1st/99th percentile spend, each saved
-    under ``<target>/<table>/as_of_month=<month>``. An existing report for
-    the month is never overwritten. Returns the summary."""
+    """Churn report for one as-of month: the activity grid, per-customer
+    segments, spend positions, the 1st/99th percentile spend and the segment
+    summary, each saved under ``<target>/<table>/as_of_month=<month>``. The
+    summary is written last and marks the report as finished: a finished one
+    is never overwritten, one that stopped midway can be run again. Returns
+    the summary."""
     root = target or job_root(spark, "churn_report_job")
     month = as_of_month.replace(day=1) if isinstance(as_of_month, dt.date) else dt.date.fromisoformat(as_of_month)
     part = f"as_of_month={month.isoformat()}"
-    paths = {t: f"{root}/{t}/{part}" for t in ("churn_segments", "churn_analysis", "spend_ranking",
-                                                "spend_percentiles")}
-    existing = [p for p in paths.values() if path_exists(spark, p)]
-    if existing:
-        raise FileExistsError(f"a churn report for {month} already exists: {existing[0]}")
+    paths = {t: f"{root}/{t}/{part}" for t in ("customer_activity", "churn_segments", "spend_ranking",
+                                                "spend_percentiles", "churn_analysis")}
+    if table_exists(spark, paths["churn_analysis"]):
+        raise FileExistsError(f"a churn report for {month} already exists: {paths['churn_analysis']}")
     customers, products = read_table(spark, location, "customers"), read_table(spark, location, "products")
     lines = L.latest_lines(read_table(spark, location, "order_lines"))
     sales = materialize(L.priced_lines(lines, products))
     segments = materialize(RT.customer_segments(lines, sales, customers, month))
-    write_mart(conform(segments, R.SEGMENTS_COLUMNS), paths["churn_segments"])
-    write_mart(conform(RT.churn_analysis(segments), R.CHURN_COLUMNS), paths["churn_analysis"])
+    replace_table(conform(RT.customer_activity(sales, customers, month), R.ACTIVITY_COLUMNS), paths["customer_activity"])
+    replace_table(conform(segments, R.SEGMENTS_COLUMNS), paths["churn_segments"])
     ranking = materialize(C.customer_spend_ranking(sales))
-    write_mart(conform(ranking, R.SPEND_RANKING_COLUMNS), paths["spend_ranking"])
+    replace_table(conform(ranking, R.SPEND_RANKING_COLUMNS), paths["spend_ranking"])
     n = F.col("total_count")
     pct = ranking.agg(
         F.max(F.when(F.col("order_num") == C._position(n, 0.01), F.col("total_revenue"))).alias("q1"),
         F.max(F.when(F.col("order_num") == C._position(n, 0.99), F.col("total_revenue"))).alias("q3"))
-    write_mart(conform(pct, R.PERCENTILE_COLUMNS), paths["spend_percentiles"])
-    return conform(_read_parquet(spark, paths["churn_analysis"]), R.CHURN_COLUMNS)
+    replace_table(conform(pct, R.PERCENTILE_COLUMNS), paths["spend_percentiles"])
+    replace_table(conform(RT.churn_analysis(segments), R.CHURN_COLUMNS), paths["churn_analysis"])
+    return conform(read_mart(spark, paths["churn_analysis"]), R.CHURN_COLUMNS)
 
 
 def cohort_report_job(spark: SparkSession, location: str, target: str | None = None,
@@ -298,19 +294,19 @@ def cohort_report_job(spark: SparkSession, location: str, target: str | None = N
         end = lines.agg(F.max("order_date")).first()[0] or start
     cal_path = f"{root}/calendar"
     days = conform(CAL.calendar_range(spark, start, end), R.CALENDAR_RANGE_COLUMNS)
-    if path_exists(spark, cal_path):
-        have = _read_parquet(spark, cal_path).select("ymd")
+    if table_exists(spark, cal_path):
+        have = read_mart(spark, cal_path).select("ymd")
         days = days.join(have, "ymd", "left_anti")
     write_mart(days, cal_path, mode="append")
     replace_table(conform(RT.monthly_active_customers(lines, customers), R.MAC_COLUMNS),
                   f"{root}/monthly_active_customers")
     replace_table(conform(RT.cohort_analysis(lines, customers), R.COHORT_COLUMNS), f"{root}/cohort_analysis")
-    return conform(_read_parquet(spark, f"{root}/cohort_analysis"), R.COHORT_COLUMNS)
+    return conform(read_mart(spark, f"{root}/cohort_analysis"), R.COHORT_COLUMNS)
 
 
 def profit_report_job(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """The profit report set: saves the monthly profit table (failing if it
-    exists) and beside it cumulative growth, high-growth months, both
+    """The profit report set: saves the monthly profit table last (failing if it
+    exists, so a set that stopped midway can be run again) and beside it cumulative growth, high-growth months, both
     subcategory pair rankings, top products per country, store efficiency
     and local-currency top products (rates on date and currency),
     demographics, purchase summary and orders by year. Returns the monthly
@@ -318,11 +314,10 @@ def profit_report_job(spark: SparkSession, location: str, target: str | None = N
     root = target or job_root(spark, "profit_report_job")
     t = {n: read_table(spark, location, n) for n in ("order_lines", "products", "customers", "stores", "fx_rates")}
     monthly_path = f"{root}/monthly_profits"
-    if path_exists(spark, monthly_path):
+    if table_exists(spark, monthly_path):
         raise FileExistsError(f"{monthly_path} already exists")
     lines = L.latest_lines(t["order_lines"])
     sales = materialize(L.priced_lines(lines, t["products"]))
-    write_mart(conform(S.monthly_profit(sales), R.MONTHLY_PROFIT_COLUMNS), monthly_path)
     outputs = {
         "cumulative_profit_growth": conform(S.cumulative_profit_growth(sales), R.GROWTH_COLUMNS),
         "high_growth_months": conform(S.high_growth_months(sales), R.GROWTH_COLUMNS),
@@ -344,20 +339,24 @@ def profit_report_job(spark: SparkSession, location: str, target: str | None = N
                                         "country string, " + ", ".join(f"num_orders_{y} bigint" for y in years))
     for name, df in outputs.items():
         replace_table(df, f"{root}/{name}")
-    return conform(_read_parquet(spark, monthly_path), R.MONTHLY_PROFIT_COLUMNS)
+    replace_table(conform(S.monthly_profit(sales), R.MONTHLY_PROFIT_COLUMNS), monthly_path)
+    return conform(read_mart(spark, monthly_path), R.MONTHLY_PROFIT_COLUMNS)
 
 
 def nightly_marts_refresh(spark: SparkSession, location: str, target: str | None = None,
                           as_of_month=R.AS_OF_MONTH, stop_after: int | None = None) -> DataFrame:
     """Rebuild every mart in dependency order, resuming after a failure.
 
-    Steps: clean lines (ingest), priced lines, sales overview, monthly
-    profit, churn segments and summary, monthly active customers and
-    cohorts, calendar. The marts read the clean lines written by the first
-    step, so the raw export is deduplicated once per night. Each finished
-    step is recorded; a rerun skips recorded steps. ``stop_after`` ends the
-    run after that many new steps (to exercise resuming). Returns one row
-    per step with its table and row count.
+    Steps: clean lines and quarantine (ingest), current line versions, priced
+    lines, sales overview, monthly profit, churn segments and summary,
+    monthly active customers and cohorts, calendar. The marts read the
+    current versions that the second step writes, so they equal the reports
+    of the same name and the raw export is deduplicated once for them. Each
+    finished step is recorded; a rerun after a failure skips recorded steps.
+    When the last one is done the record is cleared, so the next night
+    rebuilds everything. ``stop_after`` ends the run after that many new
+    steps (to exercise resuming). Returns one row per step with its table
+    and row count.
     """
     root = target or job_root(spark, "nightly_marts_refresh")
     progress_path = f"{root}/_progress.json"
@@ -367,29 +366,31 @@ def nightly_marts_refresh(spark: SparkSession, location: str, target: str | None
     def clean():
         ingest_order_lines(spark, location, f"{root}/ingest")
 
-    def clean_lines():
-        return _read_parquet(spark, f"{root}/ingest/clean_order_lines")
+    def current():
+        return read_mart(spark, f"{root}/current_order_lines")
 
     def priced_lines():
-        return _read_parquet(spark, f"{root}/sales_lines")
+        return read_mart(spark, f"{root}/sales_lines")
 
     steps = [
         ("clean_order_lines", clean),
-        ("sales_lines", lambda: replace_table(conform(L.priced_lines(clean_lines(), products), R.SALES_LINES_COLUMNS),
+        ("current_order_lines", lambda: replace_table(conform(L.latest_lines(read_table(
+            spark, location, "order_lines")), R.LINE_COLUMNS), f"{root}/current_order_lines")),
+        ("sales_lines", lambda: replace_table(conform(L.priced_lines(current(), products), R.SALES_LINES_COLUMNS),
                                               f"{root}/sales_lines", partition_by=["ymd"])),
         ("sales_overview", lambda: replace_table(conform(S.sales_overview(priced_lines(), stores),
                                                          R.SALES_OVERVIEW_COLUMNS), f"{root}/sales_overview")),
         ("monthly_profits", lambda: replace_table(conform(S.monthly_profit(priced_lines()),
                                                           R.MONTHLY_PROFIT_COLUMNS), f"{root}/monthly_profits")),
         ("churn_segments", lambda: replace_table(conform(RT.customer_segments(
-            clean_lines(), priced_lines(), customers, as_of_month), R.SEGMENTS_COLUMNS), f"{root}/churn_segments")),
+            current(), priced_lines(), customers, as_of_month), R.SEGMENTS_COLUMNS), f"{root}/churn_segments")),
         ("churn_analysis", lambda: replace_table(conform(RT.churn_analysis(
-            _read_parquet(spark, f"{root}/churn_segments")), R.CHURN_COLUMNS), f"{root}/churn_analysis")),
+            read_mart(spark, f"{root}/churn_segments")), R.CHURN_COLUMNS), f"{root}/churn_analysis")),
         ("monthly_active_customers", lambda: replace_table(conform(RT.monthly_active_customers(
-            clean_lines(), customers), R.MAC_COLUMNS), f"{root}/monthly_active_customers")),
-        ("cohort_analysis", lambda: replace_table(conform(RT.cohort_analysis(clean_lines(), customers),
+            current(), customers), R.MAC_COLUMNS), f"{root}/monthly_active_customers")),
+        ("cohort_analysis", lambda: replace_table(conform(RT.cohort_analysis(current(), customers),
                                                           R.COHORT_COLUMNS), f"{root}/cohort_analysis")),
-        ("calendar", lambda: replace_table(conform(CAL.calendar_from_sales(clean_lines()), R.CALENDAR_COLUMNS),
+        ("calendar", lambda: replace_table(conform(CAL.calendar_from_sales(current()), R.CALENDAR_COLUMNS),
                                            f"{root}/calendar")),
     ]
     ran = 0
@@ -402,10 +403,12 @@ def nightly_marts_refresh(spark: SparkSession, location: str, target: str | None
         done.append(name)
         write_progress(spark, progress_path, {"done": done})
         ran += 1
+    if len(done) == len(steps):
+        write_progress(spark, progress_path, {})
     tables = {"clean_order_lines": f"{root}/ingest/clean_order_lines"}
     rows = []
     for name, _ in steps:
         if name in done:
             path = tables.get(name, f"{root}/{name}")
-            rows.append((name, path, _read_parquet(spark, path).count()))
+            rows.append((name, path, read_mart(spark, path).count()))
     return spark.createDataFrame(rows, "step string, table_path string, row_count bigint")

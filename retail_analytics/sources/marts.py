@@ -44,34 +44,61 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def put_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file in one step: to a sibling first, then renamed over ``path``."""
+    jvm = spark.sparkContext._jvm
+    fs, target = _hadoop_fs(spark, path)
+    sibling = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:8]}")
+    out = fs.create(sibling, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf).rename(
+        fs.makeQualified(sibling), fs.makeQualified(target), options)
+
+
+def get_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    fs, target = _hadoop_fs(spark, path)
+    if not fs.exists(target):
+        return None
+    stream = fs.open(target)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def table_exists(spark: SparkSession, target: str) -> bool:
+    """Whether a finished version of the table at path ``target`` exists."""
+    return path_exists(spark, f"{target}/_current") or path_exists(spark, f"{target}/_SUCCESS")
+
+
+def read_mart(spark: SparkSession, target: str) -> DataFrame:
+    """The current version of the table at ``target``, a path or a catalog name."""
+    if not _is_path(target):
+        return spark.table(target)
+    version = get_text(spark, f"{target}/_current")
+    return spark.read.parquet(f"{target}/_versions/{version}" if version else target)
+
+
 def replace_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
-    """Replace table ``target`` so that readers never see a half-written table.
+    """Replace table ``target`` so that readers always find a whole table.
 
-    A catalog table is overwritten by the catalog in one commit. A path is
-    written in full to a sibling folder first; only after that write has
-    succeeded is the old folder moved aside, the new one renamed into place
-    and the old one removed. A run that stops midway leaves the previous
-    table untouched (plus an unfinished sibling that the next run ignores).
+    A catalog table is overwritten by the catalog in one commit. At a path,
+    each version has a folder of its own, and the file ``_current`` names the
+    one that ``read_mart`` reads. It is switched in one step once the new
+    version is complete, so a stop at any point leaves the old table or the
+    new one. Earlier versions stay for readers that still use them.
     """
-    spark = df.sparkSession
     if not _is_path(target):
         write_mart(df, target, mode="overwrite", partition_by=partition_by)
         return
-    target = target.rstrip("/")
-    token = uuid.uuid4().hex[:12]
-    staging = f"{target}.__staging_{token}"
-    retired = f"{target}.__retired_{token}"
-    write_mart(df, staging, mode="errorifexists", partition_by=partition_by)
-    fs, jtarget = _hadoop_fs(spark, target)
-    jvm = spark.sparkContext._jvm
-    jstaging = jvm.org.apache.hadoop.fs.Path(staging)
-    jretired = jvm.org.apache.hadoop.fs.Path(retired)
-    had_old = fs.exists(jtarget)
-    if had_old and not fs.rename(jtarget, jretired):
-        raise OSError(f"could not move {target} aside")
-    if not fs.rename(jstaging, jtarget):
-        if had_old:
-            fs.rename(jretired, jtarget)
-        raise OSError(f"could not move the new version of {target} into place")
-    if had_old:
-        fs.delete(jretired, True)
+    target, version = target.rstrip("/"), uuid.uuid4().hex
+    write_mart(df, f"{target}/_versions/{version}", partition_by=partition_by)
+    put_text(df.sparkSession, f"{target}/_current", version)

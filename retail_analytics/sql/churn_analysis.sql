@@ -1,42 +1,24 @@
 -- Window profit and customers per lifecycle segment at 2021-02.
-WITH lines AS (
-    SELECT * EXCLUDE (_rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY order_id, line_item ORDER BY ingested_at DESC) AS _rn
-        FROM order_lines) WHERE _rn = 1
-), sales AS (
-    SELECT l.*, CAST(date_trunc('month', l.order_date) AS DATE) AS ymd,
-           (p.unit_price_usd - p.unit_cost_usd) * l.quantity AS profit,
-           p.unit_price_usd * l.quantity AS revenue
-    FROM lines l JOIN products p ON p.product_id = l.product_id
-)
-, months AS (SELECT CAST(m AS DATE) AS ymd FROM range(DATE '2020-11-01', DATE '2021-03-01', INTERVAL 1 MONTH) t(m))
-, grid AS (SELECT c.customer_id, m.ymd FROM customers c CROSS JOIN months m)
-, monthly AS (SELECT customer_id, ymd, sum(quantity) AS q, sum(profit) AS p, sum(revenue) AS r FROM sales
-              WHERE ymd BETWEEN DATE '2020-11-01' AND DATE '2021-02-01' GROUP BY 1, 2)
-, filled AS (
-    SELECT g.customer_id, g.ymd, coalesce(m.q, 0) AS quantity,
-           sum(m.p) OVER (PARTITION BY g.customer_id) AS total_profit,
-           sum(m.q) OVER (PARTITION BY g.customer_id) AS total_quantity,
-           sum(m.r) OVER (PARTITION BY g.customer_id) AS total_revenue,
-           CASE WHEN coalesce(m.q, 0) > 0 THEN 1 ELSE 0 END AS b
-    FROM grid g LEFT JOIN monthly m USING (customer_id, ymd)
-)
-, flags AS (
-    SELECT *, b AS bought_this_month_flag,
-           coalesce(lag(b, 1) OVER w, 0) AS bought_1_month_flag,
-           coalesce(lag(b, 2) OVER w, 0) AS bought_2_month_flag,
-           coalesce(lag(b, 3) OVER w, 0) AS bought_3_month_flag
-    FROM filled WINDOW w AS (PARTITION BY customer_id ORDER BY ymd)
-)
-, first AS (SELECT customer_id, min(order_date) AS first_buy FROM lines GROUP BY 1)
-, seg AS (
-    SELECT f.customer_id, f.total_profit, f.total_quantity, f.total_revenue,
-           CASE WHEN f.bought_this_month_flag = 1 AND date_trunc('month', fb.first_buy) = DATE '2021-02-01' THEN 'new_customer'
-                WHEN f.bought_this_month_flag = 1 AND f.bought_1_month_flag + f.bought_2_month_flag + f.bought_3_month_flag = 0 THEN 'revived_customer'
-                WHEN f.bought_this_month_flag + f.bought_1_month_flag + f.bought_2_month_flag + f.bought_3_month_flag >= 2 THEN 'recurring_customer'
-                WHEN f.bought_this_month_flag + f.bought_1_month_flag + f.bought_2_month_flag + f.bought_3_month_flag = 1 THEN 'recent_customer'
+WITH latest AS (
+    SELECT * FROM order_lines
+    QUALIFY row_number() OVER (PARTITION BY order_id, line_item ORDER BY ingested_at DESC) = 1
+), months AS ( -- what each customer bought in each of the four months, counted back from 2021-02
+    SELECT customer_id, datediff('month', order_date, DATE '2021-02-01') AS ago, sum(quantity) AS units,
+           sum((unit_price_usd - unit_cost_usd) * quantity) AS profit, sum(unit_price_usd * quantity) AS revenue
+    FROM latest JOIN products USING (product_id) WHERE ago BETWEEN 0 AND 3 GROUP BY ALL
+), totals AS (
+    SELECT customer_id, sum(profit) AS profit, sum(units) AS units, sum(revenue) AS revenue,
+           count(*) FILTER (units > 0) AS active, coalesce(bool_or(ago = 0 AND units > 0), false) AS current
+    FROM months GROUP BY ALL
+), labelled AS (
+    SELECT customer_id, profit, units, revenue,
+           CASE WHEN current AND first_day BETWEEN DATE '2021-02-01' AND DATE '2021-02-28' THEN 'new_customer'
+                WHEN current AND active = 1 THEN 'revived_customer'
+                WHEN active > 1 THEN 'recurring_customer'
+                WHEN active = 1 THEN 'recent_customer'
                 ELSE 'churned_customer' END AS customer_type
-    FROM flags f JOIN first fb USING (customer_id)
-    WHERE f.ymd = DATE '2021-02-01'
+    FROM (SELECT customer_id, min(order_date) AS first_day FROM latest GROUP BY ALL)
+    SEMI JOIN customers USING (customer_id)
+    LEFT JOIN totals USING (customer_id)
 )
-SELECT customer_type, sum(total_profit) AS total_profit, count(*) AS num_customers FROM seg GROUP BY 1
+SELECT customer_type, sum(profit) AS total_profit, count(*) AS num_customers FROM labelled GROUP BY ALL

@@ -1,34 +1,19 @@
--- Every customer by the four months ending 2021-02, with window totals and lagged flags.
-WITH lines AS (
-    SELECT * EXCLUDE (_rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY order_id, line_item ORDER BY ingested_at DESC) AS _rn
-        FROM order_lines) WHERE _rn = 1
-), sales AS (
-    SELECT l.*, CAST(date_trunc('month', l.order_date) AS DATE) AS ymd,
-           (p.unit_price_usd - p.unit_cost_usd) * l.quantity AS profit,
-           p.unit_price_usd * l.quantity AS revenue
-    FROM lines l JOIN products p ON p.product_id = l.product_id
+-- Every customer by the four months ending 2021-02, with window totals and the flags of earlier months.
+WITH latest AS (
+    SELECT * FROM order_lines
+    QUALIFY row_number() OVER (PARTITION BY order_id, line_item ORDER BY ingested_at DESC) = 1
+), months AS ( -- what each customer bought in each of the four months, counted back from 2021-02
+    SELECT customer_id, datediff('month', order_date, DATE '2021-02-01') AS ago, sum(quantity) AS units,
+           sum((unit_price_usd - unit_cost_usd) * quantity) AS profit, sum(unit_price_usd * quantity) AS revenue
+    FROM latest JOIN products USING (product_id) WHERE ago BETWEEN 0 AND 3 GROUP BY ALL
+), held AS (
+    SELECT customer_id, map(list(ago), list(units)) AS units, sum(profit) AS profit, sum(months.units) AS total
+    FROM months GROUP BY customer_id
 )
-, months AS (SELECT CAST(m AS DATE) AS ymd FROM range(DATE '2020-11-01', DATE '2021-03-01', INTERVAL 1 MONTH) t(m))
-, grid AS (SELECT c.customer_id, m.ymd FROM customers c CROSS JOIN months m)
-, monthly AS (SELECT customer_id, ymd, sum(quantity) AS q, sum(profit) AS p, sum(revenue) AS r FROM sales
-              WHERE ymd BETWEEN DATE '2020-11-01' AND DATE '2021-02-01' GROUP BY 1, 2)
-, filled AS (
-    SELECT g.customer_id, g.ymd, coalesce(m.q, 0) AS quantity,
-           sum(m.p) OVER (PARTITION BY g.customer_id) AS total_profit,
-           sum(m.q) OVER (PARTITION BY g.customer_id) AS total_quantity,
-           sum(m.r) OVER (PARTITION BY g.customer_id) AS total_revenue,
-           CASE WHEN coalesce(m.q, 0) > 0 THEN 1 ELSE 0 END AS b
-    FROM grid g LEFT JOIN monthly m USING (customer_id, ymd)
-)
-, flags AS (
-    SELECT *, b AS bought_this_month_flag,
-           coalesce(lag(b, 1) OVER w, 0) AS bought_1_month_flag,
-           coalesce(lag(b, 2) OVER w, 0) AS bought_2_month_flag,
-           coalesce(lag(b, 3) OVER w, 0) AS bought_3_month_flag
-    FROM filled WINDOW w AS (PARTITION BY customer_id ORDER BY ymd)
-)
-SELECT ymd, customer_id, total_profit, CAST(total_quantity AS BIGINT) AS total_quantity, CAST(quantity AS BIGINT) AS quantity,
-       CAST(bought_this_month_flag AS INTEGER) AS bought_this_month_flag, CAST(bought_1_month_flag AS INTEGER) AS bought_1_month_flag,
-       CAST(bought_2_month_flag AS INTEGER) AS bought_2_month_flag, CAST(bought_3_month_flag AS INTEGER) AS bought_3_month_flag
-FROM flags
+SELECT CAST(DATE '2021-02-01' - to_months(CAST(k AS INTEGER)) AS DATE) AS ymd, customer_id, profit AS total_profit,
+       CAST(total AS BIGINT) AS total_quantity, CAST(coalesce(units[k], 0) AS BIGINT) AS quantity,
+       CAST(coalesce(units[k] > 0, false) AS INTEGER) AS bought_this_month_flag,
+       CAST(coalesce(units[k + 1] > 0, false) AS INTEGER) AS bought_1_month_flag,
+       CAST(coalesce(units[k + 2] > 0, false) AS INTEGER) AS bought_2_month_flag,
+       CAST(coalesce(units[k + 3] > 0, false) AS INTEGER) AS bought_3_month_flag
+FROM customers LEFT JOIN held USING (customer_id), range(4) AS back(k)

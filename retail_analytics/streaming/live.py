@@ -18,22 +18,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from retail_analytics.functions import conform, month_start
 from retail_analytics.operators import lines as L
 from retail_analytics.operators import quality as Q
 from retail_analytics.operators import retention as RT
 from retail_analytics.operators import sales as S
+from retail_analytics.operators.quality import utc_date
 from retail_analytics.plans import jobs as J
 from retail_analytics.plans import reports as R
 from retail_analytics.schemas import ORDER_LINES
 from retail_analytics.session import materialize
 from retail_analytics.sources import read_table
-from retail_analytics.sources.marts import path_exists, replace_table
+from retail_analytics.sources.marts import path_exists
 
-# Event-time delay after which an exact repeat can no longer arrive; rows
-# reach the export in ingestion order, so repeats share their ingested_at.
-DEDUP_DELAY = "1 day"
+# What the tables of distinct rows are partitioned by: the micro-batch that
+# wrote them and the UTC day on which the export took them.
+BATCH_COLUMNS = [StructField("batch_id", LongType()), StructField("ingest_day", DateType())]
 
 
 def order_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -57,54 +59,66 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _unseen(spark: SparkSession, batch: DataFrame, batch_id: int, tables: list[str]) -> DataFrame:
+    """The distinct rows of ``batch`` that no other micro-batch has put in ``tables``.
+
+    Equal rows share their ingestion day, so only the batch's own days are
+    read; rows may arrive in any order and as late as they like. What an
+    earlier try of the same batch wrote is left out, so it is written again.
+    """
+    day = utc_date(F.col("ingested_at"))
+    # One value per ingestion day: bounded by the calendar.
+    days = [r[0] for r in batch.select(day).distinct().collect()]
+    rows = batch
+    for table in tables:
+        if path_exists(spark, table):
+            stored = spark.read.schema(StructType([*ORDER_LINES.fields, *BATCH_COLUMNS])).parquet(table)
+            same_day = F.col("ingest_day").isin([d for d in days if d is not None]) | F.col("ingest_day").isNull()
+            rows = rows.subtract(stored.where((F.col("batch_id") != batch_id) & same_day).select(*batch.columns))
+    return materialize(rows.distinct().withColumn("ingest_day", day))
+
+
+def _write_batch(rows: DataFrame, batch_id: int, table: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("ingest_day").parquet(
+        f"{table}/batch_id={batch_id}")
+
+
 def stream_order_lines_ingest(spark: SparkSession, location: str, target: str | None = None,
                               source: str | None = None) -> DataFrame:
     """Append distinct order-line rows to a bronze table as they arrive.
 
-    Exact repeats are dropped with streaming state bounded by a watermark on
-    ``ingested_at``; restated versions differ in content and are all kept.
-    The file sink and the checkpoint make the append exactly once, so a
-    restart neither loses nor repeats rows. Returns the bronze table.
+    Exact repeats are written once, however far apart they arrive; restated
+    versions differ in content and are all kept. Each micro-batch owns a
+    folder of the table and replaces it if it runs again, so a restart
+    neither loses nor repeats rows. Returns the bronze table.
     """
     root = target or J.job_root(spark, "stream_order_lines_ingest")
     bronze, checkpoint = f"{root}/bronze_order_lines", f"{root}/_checkpoints/bronze"
-    rows = order_line_stream(spark, source or _source(location))
-    distinct = rows.withWatermark("ingested_at", DEDUP_DELAY).dropDuplicates(rows.columns)
-    query = (distinct.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(bronze))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(_unseen(spark, batch, batch_id, [bronze]), batch_id, bronze)
+
+    query = (order_line_stream(spark, source or _source(location)).writeStream
+             .option("checkpointLocation", checkpoint).foreachBatch(append).trigger(availableNow=True).start())
     _run(query)
-    return conform(spark.read.parquet(bronze), R.LINE_COLUMNS)
+    return spark.read.schema(ORDER_LINES).parquet(bronze).select(*ORDER_LINES.fieldNames())
 
 
 def stream_first_purchases(spark: SparkSession, location: str, target: str | None = None,
                            source: str | None = None) -> DataFrame:
     """Keep each customer's first order date and cohort month as lines arrive.
 
-    A streaming aggregation holds the least order date per customer (state
-    bounded by the number of customers) and emits only customers whose date
-    moved; each micro-batch folds those into the table, so a late line with
-    an earlier date moves the customer earlier. Folding by minimum is
-    idempotent, so a re-run batch after a restart changes nothing. Every
-    version of a line is seen, so this assumes restatements keep a line's
-    customer and order date (they correct quantities).
+    The mart holds each customer's first date per order month, of which a
+    micro-batch rewrites the months it touches; the result is the least of
+    them. A late line thus moves a customer earlier, and a restatement that
+    changes a line's date or customer counts as its latest version says.
     """
-    root = target or J.job_root(spark, "stream_first_purchases")
-    table, checkpoint = f"{root}/first_purchases", f"{root}/_checkpoints/first_purchases"
-    rows = order_line_stream(spark, source or _source(location))
-    firsts = rows.groupBy("customer_id").agg(F.min("order_date").alias("first_buy_date"))
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("customer_id", "first_buy_date")
-        if path_exists(spark, table):
-            changed = changed.unionByName(spark.read.parquet(table).select("customer_id", "first_buy_date"))
-        merged = (changed.groupBy("customer_id").agg(F.min("first_buy_date").alias("first_buy_date"))
-                  .withColumn("reg_date", month_start(F.col("first_buy_date"))))
-        replace_table(materialize(merged), table)
-
-    query = (firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-             .foreachBatch(fold).trigger(availableNow=True).start())
-    _run(query)
-    return conform(spark.read.parquet(table), R.FIRST_PURCHASE_COLUMNS)
+    root = _month_marts(spark, "stream_first_purchases", location, target, source, {"first_by_month": lambda lines: (
+        lines.groupBy("customer_id", month_start(F.col("order_date")).alias("ymd"))
+        .agg(F.min("order_date").alias("first_buy_date")))})
+    firsts = (spark.read.parquet(f"{root}/first_by_month").where("customer_id IS NOT NULL")
+              .groupBy("customer_id").agg(F.min("first_buy_date").alias("first_buy_date")))
+    return conform(firsts.withColumn("reg_date", month_start(F.col("first_buy_date"))), R.FIRST_PURCHASE_COLUMNS)
 
 
 def _month_marts(spark: SparkSession, name: str, location: str, target: str | None, source: str | None,
@@ -119,19 +133,11 @@ def _month_marts(spark: SparkSession, name: str, location: str, target: str | No
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         months = J.merge_lines(spark, batch, table)
-        if not months:
-            return
-        lines = spark.read.parquet(table).where(F.col("ymd").isin(months)).drop("ymd")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        for mart, build in marts.items():
-            path = f"{root}/{mart}"
-            fresh = materialize(build(lines))
-            fresh.write.mode("overwrite").partitionBy("ymd").parquet(path)
-            present = {r["ymd"] for r in fresh.select("ymd").distinct().collect()}
-            for m in months:
-                fs, jpath = J._fs(spark, f"{path}/ymd={m.isoformat()}")
-                if m not in present and fs.exists(jpath):
-                    fs.delete(jpath, True)
+        if months:
+            lines = spark.read.parquet(table).where(J.in_months(months)).drop("ymd")
+            for mart, build in marts.items():
+                J.write_months(build(lines), f"{root}/{mart}", months)
+        J.finish_merge(spark, table)
 
     query = (rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
              .trigger(availableNow=True).start())
@@ -179,11 +185,11 @@ STORE_DAY_COLUMNS = ("store_id bigint, order_date date, total_revenue decimal(38
 def stream_store_daily_revenue(spark: SparkSession, location: str, target: str | None = None,
                                source: str | None = None) -> DataFrame:
     """Revenue, profit, units and lines per store and order day, kept current
-    from the stream (priced lines; latest versions)."""
-    products = read_table(spark, location, "products")
+    from the stream (priced lines of known stores; latest versions)."""
+    products, stores = read_table(spark, location, "products"), read_table(spark, location, "stores")
 
     def build(lines: DataFrame) -> DataFrame:
-        sales = L.priced_lines(lines, products)
+        sales = L.priced_lines(lines, products).join(stores.select("store_id"), "store_id", "left_semi")
         return sales.groupBy("store_id", "order_date", "ymd").agg(
             F.sum("revenue").alias("total_revenue"), F.sum("profit").alias("total_profit"),
             F.sum("quantity").alias("total_quantity"), F.count(F.lit(1)).alias("num_lines"))
@@ -201,41 +207,30 @@ def stream_sales_overview(spark: SparkSession, location: str, target: str | None
     return conform(spark.read.parquet(f"{root}/sales_overview"), R.SALES_OVERVIEW_COLUMNS)
 
 
-STREAM_QUARANTINE_COLUMNS = R.QUARANTINE_COLUMNS + ", batch_id bigint"
-
-
 def stream_validate_order_lines(spark: SparkSession, location: str, target: str | None = None,
                                 source: str | None = None) -> DataFrame:
-    """Check each arriving row and route rule breakers to a quarantine table.
+    """Check each distinct arriving row and route rule breakers to a quarantine table.
 
     Rules apply to the row alone, in order: quantity not above 0, delivery
     before order, unknown customer, product or store (stream-static
-    lookups). Valid rows go to the accepted table. Each micro-batch writes
-    its own ``batch_id`` partition of both tables with overwrite, so a
-    batch re-run after a restart replaces its own output only. Returns the
-    quarantine table.
+    lookups). Valid rows go to the accepted table. A row that has arrived
+    before, in either table, is not written again. Each micro-batch owns a
+    folder of both tables and replaces it if it runs again after a restart.
+    Returns the quarantine table.
     """
     root = target or J.job_root(spark, "stream_validate_order_lines")
     accepted, quarantine = f"{root}/accepted_order_lines", f"{root}/quarantine_order_lines"
     checkpoint = f"{root}/_checkpoints/validate"
     customers, products, stores = (read_table(spark, location, n) for n in ("customers", "products", "stores"))
-    rows = order_line_stream(spark, source or _source(location))
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        checked = materialize(Q.line_rejections(batch, customers, products, stores)
-                              .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        (checked.where(F.col("reason").isNull()).drop("reason")
-         .write.mode("overwrite").partitionBy("batch_id").parquet(accepted))
-        (checked.where(F.col("reason").isNotNull())
-         .write.mode("overwrite").partitionBy("batch_id").parquet(quarantine))
-
-    query = (rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(route)
-             .trigger(availableNow=True).start())
+        fresh = _unseen(spark, batch, batch_id, [accepted, quarantine])
+        checked = materialize(Q.line_rejections(fresh, customers, products, stores))
+        _write_batch(checked.where("reason IS NULL").drop("reason"), batch_id, accepted)
+        _write_batch(checked.where("reason IS NOT NULL"), batch_id, quarantine)
+
+    query = (order_line_stream(spark, source or _source(location)).writeStream
+             .option("checkpointLocation", checkpoint).foreachBatch(route).trigger(availableNow=True).start())
     _run(query)
-    if not path_exists(spark, quarantine):
-        return conform(spark.createDataFrame([], "order_id bigint").select(
-            *[F.lit(None).cast(t).alias(c) for c, t in
-              (x.split(" ", 1) for x in STREAM_QUARANTINE_COLUMNS.split(", "))]).limit(0),
-            STREAM_QUARANTINE_COLUMNS)
-    return conform(spark.read.parquet(quarantine), STREAM_QUARANTINE_COLUMNS)
+    found = spark.read.schema(StructType([*ORDER_LINES.fields, StructField("reason", StringType())])).parquet(quarantine)
+    return conform(found, R.QUARANTINE_COLUMNS)

@@ -7,7 +7,9 @@ import tempfile
 import pytest
 
 from retail_analytics.functions import conform
-from retail_analytics.operators import lines as L
+from pyspark.sql import functions as F
+
+from retail_analytics.sources import read_mart
 from retail_analytics.plans import jobs, reports
 
 
@@ -26,7 +28,7 @@ def test_ingest_is_idempotent_and_splits_lines(spark, small_location, root):
     first = spark.createDataFrame(written.collect(), written.schema)
     again = jobs.ingest_order_lines(spark, small_location, root)
     assert same(first, again)
-    quarantine = spark.read.parquet(f"{root}/quarantine_order_lines")
+    quarantine = read_mart(spark, f"{root}/quarantine_order_lines")
     assert same(quarantine, reports.quarantine_order_lines(spark, small_location))
     latest = reports.current_lines(spark, small_location)
     assert first.count() + quarantine.count() == latest.count()
@@ -49,7 +51,7 @@ def test_single_day_steps_match_bulk_merge(spark, small_location, root):
     for d in days:
         jobs.merge_lines(spark, jobs._batch(raw, [d]), f"{root}/by_day")
     jobs.merge_lines(spark, jobs._batch(raw, days), f"{root}/bulk")
-    assert same(spark.read.parquet(f"{root}/by_day"), spark.read.parquet(f"{root}/bulk"))
+    assert same(read_mart(spark, f"{root}/by_day"), read_mart(spark, f"{root}/bulk"))
 
 
 def test_incremental_refresh_equals_full_rebuild(spark, small_location, root):
@@ -62,7 +64,7 @@ def test_refresh_twice_leaves_same_tables(spark, small_location, root):
     first = jobs.refresh_sales_overview_mart(spark, small_location, root).collect()
     second = jobs.refresh_sales_overview_mart(spark, small_location, root)
     assert same(spark.createDataFrame(first, second.schema), second)
-    assert same(spark.read.parquet(f"{root}/calendar"), reports.calendar_from_sales(spark, small_location))
+    assert same(read_mart(spark, f"{root}/calendar"), reports.calendar_from_sales(spark, small_location))
 
 
 def test_churn_report_refuses_overwrite(spark, small_location, root):
@@ -75,7 +77,7 @@ def test_churn_report_refuses_overwrite(spark, small_location, root):
 def test_cohort_calendar_has_no_repeated_day(spark, small_location, root):
     jobs.cohort_report_job(spark, small_location, root, end="2021-02-28")
     jobs.cohort_report_job(spark, small_location, root, end="2021-03-31")
-    cal = spark.read.parquet(f"{root}/calendar")
+    cal = read_mart(spark, f"{root}/calendar")
     assert cal.count() == cal.select("ymd").distinct().count()
     assert cal.agg({"ymd": "max"}).first()[0].isoformat() == "2021-03-31"
 
@@ -90,8 +92,43 @@ def test_nightly_refresh_resumes(spark, small_location, root):
     partial = jobs.nightly_marts_refresh(spark, small_location, root, stop_after=3)
     assert partial.count() == 3
     full = jobs.nightly_marts_refresh(spark, small_location, root)
-    assert full.count() == 9
-    overview = spark.read.parquet(f"{root}/sales_overview")
-    priced = L.priced_lines(spark.read.parquet(f"{root}/ingest/clean_order_lines"),
-                            spark.read.parquet(f"{small_location}/products.parquet"))
-    assert overview.count() > 0 and priced.count() > 0
+    assert full.count() == 10
+    assert same(read_mart(spark, f"{root}/sales_overview"), reports.sales_overview(spark, small_location))
+
+
+def test_merge_again_after_a_stop(spark, small_location, root):
+    """A line moves to another month; the run stops before and within the writing that follows."""
+    raw = spark.read.parquet(f"{small_location}/order_lines.parquet").limit(40).dropDuplicates(["order_id", "line_item"])
+    table = f"{root}/lines"
+    jobs.merge_lines(spark, raw, table)
+    jobs.finish_merge(spark, table)
+    moved = raw.orderBy("order_id", "line_item").limit(1).withColumns({
+        "order_date": F.expr("date '2030-01-01'"), "ingested_at": F.expr("ingested_at + interval 3000 days")})
+    first = jobs.merge_lines(spark, moved, table)
+    assert len(first) == 2
+    assert jobs.merge_lines(spark, moved, table) == first  # the old month is still to be refreshed
+    key = moved.select("order_id", "line_item").first()
+    old = raw.where((F.col("order_id") == key[0]) & (F.col("line_item") == key[1])).drop("ymd")
+    old.write.mode("append").parquet(f"{table}/ymd={first[0]}")  # as if only the new month had been written
+    assert jobs.merge_lines(spark, moved, table) == first
+    assert spark.read.parquet(table).groupBy("order_id", "line_item").count().where("count > 1").count() == 0
+    assert spark.read.parquet(table).count() == raw.count()
+    jobs.finish_merge(spark, table)
+
+
+def test_next_night_rebuilds_every_mart(spark, small_location, root):
+    first = {r.step: r.row_count for r in jobs.nightly_marts_refresh(spark, small_location, root).collect()}
+    night = f"{root}/second"
+    for name in ("customers", "products", "stores", "fx_rates", "order_lines"):
+        rows = spark.read.parquet(f"{small_location}/{name}.parquet")
+        rows = rows.where("order_date < '2019-01-01'") if name == "order_lines" else rows
+        rows.write.parquet(f"{night}/{name}.parquet")
+    second = {r.step: r.row_count for r in jobs.nightly_marts_refresh(spark, night, root).collect()}
+    assert second.keys() == first.keys()
+    assert all(second[s] < first[s] for s in ("sales_lines", "sales_overview", "monthly_profits", "calendar"))
+
+
+def test_quarantine_keeps_each_rejection_once(spark, small_location, root):
+    found = jobs.quarantine_order_lines(spark, small_location, root)
+    jobs.quarantine_order_lines(spark, small_location, root)
+    assert same(found, read_mart(spark, f"{root}/quarantine_order_lines"))
