@@ -76,6 +76,8 @@ class Encoder:
         added = [re.escape(t.content) for t in self.library.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(added) or "(?!)")
         self.words: dict[str, bytes] = {}
+        # The pattern always parts a letter from these marks.
+        self.marks = dict(zip(".,", self._encode([".", ","])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
@@ -85,7 +87,10 @@ class Encoder:
         if len(self.words) + len(new) > MEMO_WORDS:
             self.words.clear()
             new = set(chain.from_iterable(words[1:] for words in cut))
-        self.words.update(zip(new, self._encode([" " + word for word in new])))
+        marked = {word for word in new if word[-1:] in self.marks and word[-2:-1].isalpha()}
+        plain = list((new - marked | {word[:-1] for word in marked}).difference(self.words))
+        self.words.update(zip(plain, self._encode([" " + word for word in plain])))
+        self.words.update((word, self.words[word[:-1]] + self.marks[word[-1]]) for word in marked)
         return [start + b"".join(map(self.words.__getitem__, words[1:])) for start, words in zip(starts, cut)]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
