@@ -158,7 +158,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # A row per file, from the index columns alone.
     before = files.groupBy("shard").agg(F.sum("n_ids").alias("n")).select(
         "shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    rows = files.join(before, "shard").select((F.col("before") + F.col("start")).alias("start"), "doc_ids", "lengths", "ids")
+    rows = files.join(F.broadcast(before), "shard").select((F.col("before") + F.col("start")).alias("start"), "doc_ids", "lengths", "ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
