@@ -8,7 +8,7 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate, chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -47,22 +47,18 @@ def sufficient_lookahead(merges: Iterable[tuple[tuple[str, ...], int]]) -> int:
     return longest
 
 
-def merge_short(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str | None]:
-    """What ``merge_pairs`` returns, found faster for the few symbols of most words."""
-    out, places = symbols[:], list(range(len(symbols)))
-    rest = [ranks.get(pair, NEVER) for pair in zip(out, out[1:])]
+def merge_short(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
+    """The tokens that ``merge_pairs`` leaves, found faster for the few symbols of most words."""
+    rest = list(map(ranks.get, zip(symbols, symbols[1:]), repeat(NEVER)))
     while rest and (least := min(rest)) < NEVER:
         i = rest.index(least)
-        out[i] += out[i + 1]
-        del out[i + 1], places[i + 1], rest[i]
+        token = symbols[i] = symbols[i] + symbols.pop(i + 1)
+        del rest[i]
         if i < len(rest):
-            rest[i] = ranks.get((out[i], out[i + 1]), NEVER)
+            rest[i] = ranks.get((token, symbols[i + 1]), NEVER)
         if i:
-            rest[i - 1] = ranks.get((out[i - 1], out[i]), NEVER)
-    merged: list[str | None] = [None] * len(symbols)
-    for place, token in zip(places, out):
-        merged[place] = token
-    return merged
+            rest[i - 1] = ranks.get((symbols[i - 1], token), NEVER)
+    return symbols
 
 
 class Transducer:
@@ -99,6 +95,8 @@ class Transducer:
         self.pieces = Memo(lambda piece: array("i", self.stream(piece)).tobytes())
         # Marks that a word's last letter is always parted from.
         self.marks = [m for m in ".," if [p for p, _ in self.splitter.pre_tokenize_str("é" + m)][1:] == [m]]
+        # Whether a word of plain letters is one piece, without the space before it.
+        self.whole = [p for p, _ in self.splitter.pre_tokenize_str(" word")] == ["word"]
 
     def _symbols(self, token: str) -> tuple[str, ...]:
         if self.end and token.endswith(self.end):
@@ -115,22 +113,36 @@ class Transducer:
 
     def _plain(self, text: str) -> bytes:
         # No token reaches across a space that another character follows.
-        words = split_words(text)
-        return self._word(words[0]) + b"".join(map(self.words.__getitem__, words[1:]))
+        first, *words = split_words(text)
+        self._learn({word for word in words if word not in self.words})
+        return self._word(first) + b"".join(map(self.words.__getitem__, words))
+
+    def _learn(self, words: Iterable[str]) -> None:
+        """Remember the ids of words without inner white space, normalized in one call."""
+        words = [word for word in words if word.split() == [word]]
+        normal = self._normal(" ".join(words)).split(" ")
+        if len(normal) == len(words) <= self.words.limit - len(self.words):
+            self.words.update((word, self._split(" " + plain)) for word, plain in zip(words, normal))
 
     def _word(self, word: str) -> bytes:
+        return self._split(self._normal(word))
+
+    def _normal(self, text: str) -> str:
+        return self.normalizer.normalize_str(text) if self.normalizer else text
+
+    def _split(self, word: str) -> bytes:
         if word[-1:] in self.marks and word[-2:-1].isalpha():
-            return self._word(word[:-1]) + self.pieces[word[-1]]
-        if self.normalizer:
-            word = self.normalizer.normalize_str(word)
+            return self._split(word[:-1]) + self.pieces[word[-1]]
+        if self.whole and word.isascii() and word[1:].isalpha() and word[0] == " ":
+            return self.pieces[word[1:]]
         return b"".join([self.pieces[piece] for piece, _ in self.splitter.pre_tokenize_str(word)])
 
     def stream(self, piece: str) -> Iterator[int]:
         """The ids of one piece of byte-level symbols, each as soon as it is final."""
         size, last = 2 * self.lookahead, len(piece) - 1
         if last < SHORT:
-            merged = merge_short([*piece[:-1], piece[-1:] + self.end], self.ranks)
-            yield from (self.ids[token] for token in merged if token in self.ids)
+            tokens = merge_short([*piece[:-1], piece[-1:] + self.end], self.ranks)
+            yield from [self.ids[token] for token in tokens if token in self.ids]
             return
         held: list[str] = []
         for i, symbol in enumerate(piece):
