@@ -37,6 +37,9 @@ AS_OF_DAY = dt.date(2021, 2, 28)
 PIVOT_YEARS = [2016, 2017, 2018, 2019, 2020, 2021]
 PERIOD = (dt.date(2020, 1, 1), dt.date(2020, 12, 31))
 HISTORY_START = dt.date(2016, 4, 1)
+LAST_FULL_MONTH = dt.date(2021, 1, 1)
+CHURN_SCORE_MONTH = dt.date(2020, 12, 1)
+BACKTEST_MONTH = dt.date(2020, 8, 1)
 
 # Output columns of each report, with their types.
 SALES_LINES_COLUMNS = (
@@ -229,7 +232,10 @@ SAMPLE_COLUMNS = (
 HEAVY_PRODUCT_COLUMNS = "product_id bigint, product_name string, approx_units bigint"
 PROFIT_FORECAST_COLUMNS = ("category string, ymd date, horizon int, forecast_profit double, "
                            "lower_bound double, upper_bound double")
-PROPENSITY_COLUMNS = "customer_id bigint, churn_probability double, training_auc double"
+BACKTEST_COLUMNS = ("category string, month date, actual_profit decimal(38,2), last_year_profit decimal(38,2), "
+                    "forecast_profit double, forecast_error double")
+CHURN_SCORE_COLUMNS = "customer_id bigint, churn_probability double"
+PROPENSITY_COLUMNS = "customer_id bigint, churn_probability double, held_out_auc double"
 
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20_210_201
@@ -592,12 +598,24 @@ def approx_top_products_by_units(spark: SparkSession, location: str) -> DataFram
 
 
 def monthly_profit_forecast(spark: SparkSession, location: str) -> DataFrame:
-    """Six-month linear-trend profit forecast per category with intervals."""
+    """Seasonal six-month profit forecast per category with intervals."""
     return conform(FC.monthly_profit_forecast(priced(spark, location)), PROFIT_FORECAST_COLUMNS)
 
 
-def churn_propensity_model(spark: SparkSession, location: str, as_of_month=AS_OF_MONTH) -> DataFrame:
-    """Churn probability for next month per known customer, from a logistic
-    regression trained on the year before."""
-    customers = read_table(spark, location, "customers")
-    return conform(FC.churn_propensity_model(priced(spark, location), customers, as_of_month), PROPENSITY_COLUMNS)
+def monthly_profit_forecast_backtest(spark: SparkSession, location: str, first_month=BACKTEST_MONTH) -> DataFrame:
+    """Errors of the profit forecast on six held-out months, beside last year's profit."""
+    return conform(FC.profit_forecast_backtest(priced(spark, location), first_month), BACKTEST_COLUMNS)
+
+
+def customer_churn_scores(spark: SparkSession, location: str, as_of_month=CHURN_SCORE_MONTH) -> DataFrame:
+    """Chance of being churned next month per customer who has ordered by then."""
+    products, customers = _read(spark, location, "products", "customers")
+    return conform(FC.churn_scores(current_lines(spark, location), products, customers, as_of_month), CHURN_SCORE_COLUMNS)
+
+
+def churn_propensity_model(spark: SparkSession, location: str, as_of_month=LAST_FULL_MONTH) -> DataFrame:
+    """Chance of being churned next month per current customer, with the
+    model's quality on a held-out month."""
+    products, customers = _read(spark, location, "products", "customers")
+    scores = FC.churn_scores(current_lines(spark, location), products, customers, as_of_month, held_out=True)
+    return conform(scores, PROPENSITY_COLUMNS)

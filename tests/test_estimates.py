@@ -64,13 +64,45 @@ def test_heavy_products(spark, location):
     assert all(abs(got[p] - units[p]) <= 0.001 * total for p in got)
 
 
-def test_forecasts_have_shape(spark, location):
+def test_segment_forecast_keeps_customers(spark, location):
     seg = reports.segment_forecast(spark, location).collect()
     totals = {}
     for r in seg:
         totals[r.step] = totals.get(r.step, 0.0) + r.projected_customers
     assert sorted(totals) == list(range(7))
     assert all(abs(v - totals[0]) < 1e-6 * max(1.0, totals[0]) for v in totals.values())
-    profit = reports.monthly_profit_forecast(spark, location)
-    assert profit.where("lower_bound > forecast_profit OR upper_bound < forecast_profit").count() == 0
-    assert profit.groupBy("category").count().where("count <> 6").count() == 0
+
+
+def test_profit_forecast_starts_at_the_partial_month(spark, location):
+    profit = reports.monthly_profit_forecast(spark, location).toPandas()
+    assert (profit.lower_bound < profit.forecast_profit).all() and (profit.upper_bound > profit.forecast_profit).all()
+    assert sorted({str(d) for d in profit.ymd}) == [f"2021-0{m}-01" for m in range(2, 8)]
+    assert (profit.groupby("category").size() == 6).all()
+
+
+def test_profit_forecast_beats_last_year(spark, location):
+    held_out = reports.monthly_profit_forecast_backtest(spark, location).toPandas()
+    simple = (held_out.last_year_profit - held_out.actual_profit).astype(float)
+    assert len(held_out) == 6 * held_out.category.nunique()
+    assert held_out.forecast_error.abs().sum() < simple.abs().sum()
+
+
+def test_churn_scores_hold_on_the_next_month(spark, location):
+    scores = reports.customer_churn_scores(spark, location)
+    months = (reports.priced(spark, location).groupBy("customer_id", F.col("ymd").cast("string").alias("m"))
+              .agg(F.sum("quantity").alias("q")).where("q > 0")
+              .groupBy("customer_id").agg(F.collect_set("m").alias("m")))
+    rows = scores.join(months, "customer_id", "left").toPandas()
+    bought = rows.m.map(lambda m: set(m) if m is not None else set())
+    recent = bought.map(lambda m: bool(m & {"2020-10-01", "2020-11-01", "2020-12-01"}))
+    assert len(rows) == scores.select("customer_id").distinct().count()
+    assert (rows.churn_probability[recent] == 0).all()
+    asked, came = rows[~recent], bought[~recent].map(lambda m: "2021-01-01" in m)
+    assert abs(asked.churn_probability.mean() - (1 - came.mean())) < 0.1
+    ranks, n = asked.churn_probability.rank(), int((~came).sum())
+    assert (ranks[~came].sum() - n * (n + 1) / 2) / (n * came.sum()) > 0.53
+
+
+def test_churn_model_ranks_a_held_out_month(spark, location):
+    scores = reports.churn_propensity_model(spark, location)
+    assert scores.where("churn_probability between 0 and 1 and held_out_auc > 0.53").count() == scores.count() > 0
