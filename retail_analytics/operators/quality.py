@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_analytics.functions import bounded_broadcast, month_start, normalize_currency
@@ -119,6 +119,42 @@ def restated_lines_report(order_lines: DataFrame) -> DataFrame:
         .where(F.col("num_versions") >= 2))
 
 
+def profit_restatement_report(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Profit of each order month as it was known at the end of every month
+    from then on, and how much the last month of arrivals changed it.
+
+    Each version of a line counts from the month it arrived in until the next
+    version's, so it adds its profit in one report month and takes it back in
+    the other. Only the sums of these changes, a row per pair of months, are
+    added up over time.
+    """
+    arrived = month_start(utc_date(F.col("ingested_at")))
+    version = F.struct("ingested_at", "order_date", "product_id", "quantity")
+    versions = (order_lines.groupBy("order_id", "line_item", arrived.alias("arrived"))
+                .agg(F.max(version).alias("v")).select("order_id", "line_item", "arrived", "v.*"))
+    replaced = F.lead("arrived").over(Window.partitionBy("order_id", "line_item").orderBy("arrived"))
+    prices = bounded_broadcast(products.select("product_id", (F.col("unit_price_usd") - F.col("unit_cost_usd")).alias("margin")))
+    month = month_start(F.col("order_date"))
+    priced = (versions.withColumn("replaced", replaced).join(prices, "product_id")
+              .select(month.alias("month"), "arrived", "replaced", (F.col("margin") * F.col("quantity")).alias("profit")))
+    sides = F.array(F.struct(F.col("arrived").alias("at"), F.lit(1).alias("sign")),
+                    F.struct(F.col("replaced").alias("at"), F.lit(-1).alias("sign")))
+    changes = (priced.select("month", "profit", F.inline(sides)).where(F.col("at").isNotNull())
+               .groupBy("month", F.greatest("at", "month").alias("report_month"))
+               .agg(F.sum(F.col("profit") * F.col("sign")).alias("profit"), F.sum("sign").alias("lines")))
+
+    last = order_lines.agg(F.max(arrived)).first()[0]
+    reports = F.sequence("month", F.lit(last).cast("date"), F.expr("interval 1 month"))
+    grid = (changes.where(F.col("month") <= F.lit(last).cast("date")).select("month").distinct()
+            .select("month", F.explode(reports).alias("report_month")))
+    over_time = Window.partitionBy("month").orderBy("report_month")
+    known = grid.join(changes, ["month", "report_month"], "left").select(
+        "month", "report_month", F.sum(F.coalesce("profit", F.lit(0))).over(over_time).alias("total_profit"),
+        F.sum(F.coalesce("lines", F.lit(0))).over(over_time).alias("num_lines"))
+    before = F.when(F.lag("num_lines").over(over_time) > 0, F.lag("total_profit").over(over_time))
+    return known.withColumn("restated_by", F.col("total_profit") - before).where(F.col("num_lines") > 0)
+
+
 def currency_code_report(lines: DataFrame, rates: DataFrame) -> DataFrame:
     """Each stored currency code, its normalised form, its lines and whether
     any rate has that currency."""

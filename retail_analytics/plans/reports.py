@@ -212,6 +212,8 @@ KEY_REPORT_COLUMNS = ("table_name string, row_count bigint, distinct_keys bigint
 ORPHAN_COLUMNS = "reference string, ymd date, num_lines bigint, num_ids bigint"
 LATE_COLUMNS = ("ingest_month date, num_rows bigint, num_late bigint, max_lag_days int, "
                 "oldest_order_date date")
+RESTATEMENT_COLUMNS = ("month date, report_month date, total_profit decimal(38,2), num_lines bigint, "
+                       "restated_by decimal(38,2)")
 RESTATED_COLUMNS = ("order_id bigint, line_item int, num_versions bigint, first_ingested_at timestamp, "
                     "last_ingested_at timestamp, first_quantity int, last_quantity int")
 CODE_REPORT_COLUMNS = "currency_code string, normalized_code string, num_lines bigint, has_rates boolean"
@@ -530,6 +532,11 @@ def restated_lines_report(spark: SparkSession, location: str) -> DataFrame:
     return conform(Q.restated_lines_report(read_table(spark, location, "order_lines")), RESTATED_COLUMNS)
 
 
+def profit_restatement_report(spark: SparkSession, location: str) -> DataFrame:
+    """Profit of closed months as known at each later month's end."""
+    return conform(Q.profit_restatement_report(*_read(spark, location, "order_lines", "products")), RESTATEMENT_COLUMNS)
+
+
 def currency_code_report(spark: SparkSession, location: str) -> DataFrame:
     """Stored currency codes, their normal form and rate coverage."""
     rates = read_table(spark, location, "fx_rates")
