@@ -59,7 +59,8 @@ def link_block(prints: np.ndarray, free: list[int], distance: int) -> np.ndarray
     """
     prints = np.sort(prints)
     if len(prints) <= 512:
-        near = np.bitwise_count(prints[:, None] ^ prints[None, :]) <= distance
+        # Of signed integers, NumPy counts the bits of the absolute value.
+        near = np.bitwise_count((prints[:, None] ^ prints[None, :]).view(np.uint64)) <= distance
         labels = np.arange(len(prints))
         while True:
             spread = np.where(near, labels[None, :], len(prints)).min(axis=1)

@@ -63,13 +63,20 @@ def test_large_blocks_link_as_small_ones():
     picks = rng.choice(1 << len(free), 900, replace=False)
     prints = np.array([sum((p >> k & 1) << bit for k, bit in enumerate(free)) for p in picks.tolist()], np.uint64).astype(np.int64)
     large = dict(simhash.link_block(prints, free, 2).tolist())
-    near = np.bitwise_count(prints[:, None] ^ prints[None]) <= 2
+    near = np.bitwise_count((prints[:, None] ^ prints[None]).view(np.uint64)) <= 2
     values = prints.copy()
     while (new := np.where(near, values[None], values.max()).min(1)).tolist() != values.tolist():
         values = new
     assert large == dict(zip(prints.tolist(), values.tolist()))
 
 
+@pytest.mark.parametrize("bits, linked", [((63, 0), True), ((63, 60), True), ((63,), True), ((61, 62, 63), False), ((0, 1, 2), False)])
+def test_small_blocks_count_the_top_bit(bits, linked):
+    other = np.array([sum(1 << b for b in bits)], np.uint64).astype(np.int64)[0]
+    found = dict(simhash.link_block(np.array([0, other]), list(bits), 2).tolist())
+    assert (found[0] == found[other]) == linked
+
+
 def slow_removal(rows, length):
     first = {}
     for doc, text in rows:
