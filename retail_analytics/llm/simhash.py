@@ -119,9 +119,10 @@ def _signed(value: int) -> int:
 
 
 def group_near_duplicates(documents: DataFrame, words: int = 3, distance: int = 2, keep: list | None = None) -> DataFrame:
-    """Per document: its ``fingerprint`` (a 64-bit integer) and ``component_id``,
+    """Per document: its ``fingerprint`` (a 64-bit integer), ``component_id``,
     the smallest ``doc_id`` that it reaches over fingerprints at most
-    ``distance`` bits apart, itself included.
+    ``distance`` bits apart, itself included, and ``component``, the smallest
+    fingerprint so reached, which tells groups apart whatever their ids.
 
     Documents with one fingerprint are reduced to one row before any are
     compared, so groups of exact copies cost nothing. Null and blank texts
@@ -138,14 +139,14 @@ def group_near_duplicates(documents: DataFrame, words: int = 3, distance: int =
     firsts = firsts.join(reached, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
     groups = firsts.groupBy("component").agg(F.min("first").alias("component_id"))
-    found = firsts.join(groups, "component").select("fingerprint", "component_id")
-    return prints.join(found, "fingerprint").select(*prints.columns, "component_id")
+    found = firsts.join(groups, "component").select("fingerprint", "component_id", "component")
+    return prints.join(found, "fingerprint").select(*prints.columns, "component_id", "component")
 
 
 def drop_near_duplicates(documents: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:
     """The document of smallest id of each near-duplicate group, with all its columns.
 
-    Rows that repeat an id with one fingerprint are reduced to one.
+    One row stays of each group, also where its smallest id is repeated or all its ids are null.
     """
     groups = group_near_duplicates(documents, words, distance, keep=[F.struct("*").alias("row")])
-    return groups.where("doc_id <=> component_id").dropDuplicates(["fingerprint"]).select("row.*")
+    return groups.where("doc_id <=> component_id").dropDuplicates(["component"]).select("row.*")

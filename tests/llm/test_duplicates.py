@@ -57,6 +57,16 @@ def test_simhash_groups_equal_brute_force(spark):
     assert kept.columns == documents(spark, ["x"]).columns
 
 
+def test_one_document_stays_of_each_group(spark):
+    base = [f"word{i}" for i in range(400)]
+    text = " ".join(base)
+    changed = (" ".join([*base[:i], "other", *base[i + 1:]]) for i in range(400))
+    near = next(t for t in changed if 0 < (slow_fingerprint(t) ^ slow_fingerprint(text)).bit_count() <= 2)
+    for ids in ([None, None], [3, 3]):
+        kept = simhash.drop_near_duplicates(documents(spark, [text, near, "apart"], ids=[*ids, 9])).collect()
+        assert sorted((r.doc_id or 0) for r in kept) == [ids[0] or 0, 9]
+
+
 def test_large_blocks_link_as_small_ones():
     rng = np.random.default_rng(4)
     free = [1, 5, 9, 20, 33, 40, 41, 47, 50, 61, 62, 63]
