@@ -34,9 +34,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, location: str) -
     A character of which only some bytes went is dropped whole, and
     ``n_chars`` follows the new text. Null texts stay null.
     """
-    cut = repeats.remove_repeats(docs, length=50, keep=[F.struct("*").alias("row")])
-    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    text = F.when(F.size("starts") == 0, F.col("row.text")).otherwise(left)
+    cut = repeats.remove_repeats(docs, length=50, keep=[F.struct("*").alias("row")], whole_characters=True)
+    text = F.when(F.size("starts") == 0, F.col("row.text")).otherwise(F.col("kept").cast("string"))
     cut = cut.select("row.*", text.alias("_left")).withColumn("text", F.col("_left"))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -170,7 +170,13 @@ def _codes(hashes: np.ndarray, tasks: int) -> np.ndarray:
     return (hashes >> np.uint64(32)) % np.uint64(tasks) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
 
 
-def remove_repeats(documents: DataFrame, length: int = 50, keep: list | None = None) -> DataFrame:
+def widen_to_characters(text: np.ndarray, covered: np.ndarray) -> np.ndarray:
+    """``covered`` with all bytes of each UTF-8 character of which it marks any."""
+    begins = np.flatnonzero(np.r_[True, text[1:] & 0xC0 != 0x80])
+    return np.repeat(np.logical_or.reduceat(covered, begins), np.diff(np.r_[begins, len(text)]))
+
+
+def remove_repeats(documents: DataFrame, length: int = 50, keep: list | None = None, whole_characters: bool = False) -> DataFrame:
     """Per document: ``n_bytes`` of its text, ``starts`` and ``ends`` of the byte
     ranges removed, and ``kept``, the other bytes joined (binary).
 
@@ -179,7 +185,8 @@ def remove_repeats(documents: DataFrame, length: int = 50, keep: list | None = N
     overlaps count. Null texts are empty. A null id counts as the largest, so
     such documents lose what others hold and take nothing from them; rows that
     repeat an id take nothing from each other. ``keep`` are the columns to
-    return before these (default: ``doc_id``).
+    return before these (default: ``doc_id``). With ``whole_characters``, a
+    character of which some bytes are removed goes whole, so ``kept`` is text.
     """
     text = F.coalesce("text", F.lit(""))
     total = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
@@ -285,6 +292,8 @@ def remove_repeats(documents: DataFrame, length: int = 50, keep: list | None = N
             np.add.at(depth, starts[mine], 1)
             np.add.at(depth, ends[mine] + length - 1, -1)
             covered = np.cumsum(depth)[:-1] > 0
+            if whole_characters and covered.any():
+                covered = widen_to_characters(np.frombuffer(text, np.uint8), covered)
             edges = np.flatnonzero(np.diff(np.r_[False, covered, False].astype(np.int8)))
             gone.append((edges[::2], edges[1::2]))
             kept.append(np.frombuffer(text, np.uint8)[~covered].tobytes() if len(edges) else text)

@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from retail_analytics.llm import embeddings, graph, repeats, simhash
 from tests.llm.rows import documents
 
@@ -117,6 +118,14 @@ def test_repeats_equal_brute_force(spark, monkeypatch, common):
     assert got == slow_removal([(i, (t or "").encode()) for i, t in zip(ids, texts)], 50)
 
 
+def test_cut_passages_leave_whole_characters(spark):
+    passage = "".join(chr(97 + i * i % 23) for i in range(70))
+    # Made up for the test: a text that holds a replacement character, and characters that share their first byte.
+    docs = documents(spark, [passage + "\u00e9 one", "a\ufffdb " + passage + "\u00e8 two"], ids=[1, 2])
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "").orderBy("doc_id").collect()
+    assert [r.text for r in cut] == [passage + "\u00e9 one", "a\ufffdb  two"]
+
+
 def test_repeats_of_nothing(spark):
     assert repeats.remove_repeats(documents(spark, ["x"]).where("false")).count() == 0
     row, other = sorted(repeats.remove_repeats(documents(spark, ["b" * 60] * 2, ids=[3, None])).collect(), key=lambda r: r.doc_id is None)
