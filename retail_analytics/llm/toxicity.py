@@ -46,11 +46,12 @@ class ToxicityModel:
 
         One pass keeps candidate segments with the running totals before and
         after them. A new one is joined to the nearest earlier candidate that
-        began at a lower total, if it also ends higher. Runs of words outside
-        the vocabulary only lower the total, so only the others are visited.
+        began at a lower total, if it also ends higher. Each candidate keeps the
+        place of that earlier one, so that none is passed twice. Runs of words
+        outside the vocabulary only lower the total, so only the others are visited.
         """
         words = words_of(text)
-        found: list[tuple[int, int, float, float]] = []  # first, end, total before, total after
+        found: list[tuple[int, int, float, float, int]] = []  # first, end, total before, total after, place of the earlier one
         total, reached = 0.0, 0
         for i, score in enumerate(map(self.scores.get, words)):
             if score is None:
@@ -61,16 +62,14 @@ class ToxicityModel:
                 continue
             first, end, low, high = i, i + 1, before, total
             at = len(found) - 1
-            while at >= 0:
-                while at >= 0 and found[at][2] >= low:
-                    at -= 1
-                if at < 0 or found[at][3] >= high:
-                    break
-                first, low = found[at][0], found[at][2]
+            while at >= 0 and found[at][2] >= low:
+                at = found[at][4]
+            while at >= 0 and found[at][3] < high:
+                first, _, low, _, earlier = found[at]
                 del found[at:]
-                at -= 1
-            found.append((first, end, low, high))
-        return len(words), [(a, b, high - low) for a, b, low, high in found]
+                at = earlier
+            found.append((first, end, low, high, at))
+        return len(words), [(a, b, high - low) for a, b, low, high, _ in found]
 
     def significance(self, n_words: int, score: float) -> float:
         """Minus the log of how many segments of this score a clean text of ``n_words`` holds by chance."""

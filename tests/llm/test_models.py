@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -54,6 +56,14 @@ def test_segments_equal_brute_force():
         assert max((s for _, _, s in found), default=0) == pytest.approx(max((s for _, _, s in slow(words, 0, n)), default=0))
 
 
+def test_segments_of_long_clean_text_take_linear_time():
+    model = toxicity.ToxicityModel({"bad": 1.0}, -1.0)
+    began = time.process_time()
+    n, found = model.segments("bad fine fine " * 40_000)
+    assert time.process_time() - began < 5
+    assert n == 120_000 and found == [(i, i + 1, 1.0) for i in range(0, n, 3)]
+
+
 def test_toxicity_of_held_out_documents(spark, location):
     labels = read_table(spark, location, "labels")
     seen = queries.toxicity_scores(spark, location).join(labels, "doc_id").where("held_out").toPandas()
