@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_analytics.llm.graph import connected_components
-from retail_analytics.llm.vectors import matrix_of, runs_of
+from retail_analytics.llm.vectors import matrix_of, runs_of, usual_width
 from retail_analytics.session import materialize
 
 # Most vectors that the index is fitted on, cells of the coarse quantiser, and
@@ -77,10 +77,10 @@ class VectorIndex:
         return np.argwhere(total <= (radius + errors + SLACK) ** 2)
 
 
-def fit_index(vectors: DataFrame, sample: int = FIT_VECTORS) -> VectorIndex | None:
-    """Fit an index on at most ``sample`` rows of ``vectors`` (``vec_id``, ``embedding``)."""
+def fit_index(vectors: DataFrame, width: int, sample: int = FIT_VECTORS) -> VectorIndex | None:
+    """Fit an index on the vectors of length ``width`` among at most ``sample`` rows of ``vectors`` (``vec_id``, ``embedding``)."""
     rows = vectors.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").toArrow()
-    _, points = matrix_of(rows.column(0).combine_chunks()) if rows.num_rows else (None, np.empty((0, 0)))
+    _, points = matrix_of(rows.column(0).combine_chunks(), width) if rows.num_rows else (None, np.empty((0, 0)))
     points = points[np.linalg.norm(points, axis=1) > 0]
     if not len(points):
         return None
@@ -117,10 +117,13 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     return counts and a spanning set of links, never all pairs.
 
     Vectors without a label, without length, or with null or non-finite
-    components link with nothing and form their own component. Rows that
-    repeat an id count as separate vectors.
+    components link with nothing and form their own component. Those of
+    another length than most link only with their equals. Rows that repeat an
+    id count as separate vectors.
     """
-    index = fit_index(vectors.where("label IS NOT NULL"))
+    labelled = vectors.where("label IS NOT NULL")
+    width = usual_width(labelled)
+    index = fit_index(labelled.where(F.size("embedding") == width), width)
     rows = vectors.select("vec_id", "label", "embedding")
     if index is None:
         return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
@@ -131,7 +134,7 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good, matrix = matrix_of(batch["embedding"])
+            good, matrix = matrix_of(batch["embedding"], width)
             labels, ids, counts = (batch[c].to_numpy()[good] for c in ("label", "id", "n"))
             units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
             out = []

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_analytics.llm.vectors import matrix_of
+from retail_analytics.llm.vectors import matrix_of, usual_width
 from retail_analytics.session import materialize
 
 BLOCK_ROWS = 256  # documents of a block, over which each term's maximum is kept
@@ -55,7 +55,7 @@ def search_top(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 25
 
     The score is the inner product of components floor(``scale`` * x), computed
     exactly while it is below 2**53; ties go to the smaller id. Vectors that are null or hold null or
-    non-finite components take no part. Rows with the query's own id are left
+    non-finite components take no part, nor do those of another length than most. Rows with the query's own id are left
     out, also where an id repeats. Rows are grouped by label, if there is one,
     so that a block's rows are alike and its bounds low. Each group of rows
     meets each group of queries once and returns ``k`` rows per query.
@@ -63,10 +63,11 @@ def search_top(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 25
     order = [c for c in ("label", "vec_id") if c in vectors.columns]
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = vectors.where("embedding IS NOT NULL AND vec_id IS NOT NULL").select(*order, "embedding", F.coalesce(is_query, F.lit(False)).alias("asks"))
+    width = usual_width(rows)
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good, matrix = matrix_of(batch["embedding"])
+            good, matrix = matrix_of(batch["embedding"], width)
             ids, asks = batch["vec_id"].to_numpy()[good], batch["asks"].to_numpy(zero_copy_only=False)[good]
             whole = np.floor(matrix * scale)
             out = [(False, ids[i:i + GROUP_ROWS], whole[i:i + GROUP_ROWS]) for i in range(0, len(ids), GROUP_ROWS)]

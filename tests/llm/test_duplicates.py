@@ -148,3 +148,10 @@ def test_embedding_links_equal_brute_force(spark):
     assert found == {i: (sum(near(i, j) for j in label), expected[i]) for i in label}
     assert sum(n for n, _ in found.values()) > 1000
     assert embeddings.link_embeddings(table.where("false")).count() == 0
+
+
+def test_vectors_of_odd_length_link_with_their_equals(spark):
+    rows = [(0, [1.0], 0), (1, [1.0], 0), *((i, [1.0, i / 1000], 0) for i in range(2, 8))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").coalesce(1)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.link_embeddings(table).collect()}
+    assert found == {0: (1, 0), 1: (1, 0)} | {i: (5, 2) for i in range(2, 8)}

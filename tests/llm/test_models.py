@@ -110,6 +110,13 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(documents(spark, [None, ""])).toPandas().copies.sum() == 0
 
 
+def test_search_leaves_out_vectors_of_odd_length_alone(spark):
+    rows = [(0, [1.0]), *((i, [float(i), 1.0]) for i in range(1, 6))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = top_search.search_top(table, F.col("vec_id") < 2, k=2).orderBy("rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [(1, 5), (1, 4)]
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_search, "BLOCK_ROWS", 8)
     monkeypatch.setattr(top_search, "GROUP_ROWS", 64)
