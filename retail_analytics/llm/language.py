@@ -7,13 +7,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_analytics.llm.batches import map_texts
 
-# Most documents that a network learns from, and windows taken from each.
+# Most documents of each language that a network learns from, the parts that they
+# are drawn from (Spark cuts a part before the shuffle if it gives at most 1,000),
+# and windows taken from each document.
 FIT_DOCUMENTS = 3_000
+FIT_PARTS = 3
 FIT_WINDOWS = 8
 WINDOW = 64  # bytes that the network reads at a time
 HIDDEN = 8  # units of each direction
@@ -137,11 +140,15 @@ def train(data: np.ndarray, target: np.ndarray, languages: list[str], steps: int
 
 
 def fit(documents: DataFrame, sample: int = FIT_DOCUMENTS) -> ByteNetwork | None:
-    """Train on at most ``sample`` of ``documents`` (``doc_id``, ``text``, ``lang`` not null),
-    those with the least hash of their id, and ``FIT_WINDOWS`` windows spread
-    over each. Each language gets the same weight. None if there are no texts."""
-    chosen = (documents.where("lang IS NOT NULL AND length(text) > 0").select("doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct())
+    """Train on about ``sample`` of ``documents`` (``doc_id``, ``text``, ``lang`` not null) of each
+    language at most, those with the least hash of their id in each of ``FIT_PARTS`` parts, and
+    ``FIT_WINDOWS`` windows spread over each. Every language is learned, with the same weight.
+    None if there are no texts."""
+    hashed = F.xxhash64("doc_id")
+    part = Window.partitionBy("lang", F.pmod(hashed, F.lit(FIT_PARTS))).orderBy(hashed, "doc_id")
+    chosen = (documents.where("lang IS NOT NULL AND length(text) > 0").select("doc_id", "lang")
+              .withColumn("place", F.row_number().over(part)).where(F.col("place") <= -(-sample // FIT_PARTS))
+              .select("doc_id", "lang").distinct())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,7 +160,7 @@ def fit(documents: DataFrame, sample: int = FIT_DOCUMENTS) -> ByteNetwork | None
                 langs += [lang] * len(starts)
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(parts, pa.binary())], names=["lang", "part"])
 
-    rows = documents.where("lang IS NOT NULL AND length(text) > 0").join(F.broadcast(chosen), "doc_id").select("text", "lang")
+    rows = documents.where("lang IS NOT NULL AND length(text) > 0").join(F.broadcast(chosen), ["doc_id", "lang"]).select("text", "lang")
     parts = sorted((r.lang, bytes(r.part)) for r in rows.mapInArrow(cut, "lang string, part binary").collect())
     if not parts:
         return None

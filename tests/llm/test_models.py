@@ -35,6 +35,11 @@ def test_languages_of_held_out_documents(spark, location):
     assert [r.lang_pred for r in sorted(rows)] == ["und", "und", "und", "en"]
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, f"common text {i}", "en") for i in range(200)] + [(200, "seldom", "xx")]
+    assert language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample=3).languages == ["en", "xx"]
+
+
 def test_segments_equal_brute_force():
     """Maximal segments, by repeatedly taking the best one and searching both sides of it."""
     rng = np.random.default_rng(8)
