@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from retail_analytics.llm import embeddings, language, mixing, repeats, simhash, token_counts, token_files, top_search, toxicity, transducer
+from retail_analytics.llm import (common_lines, embeddings, language, mixing, periodic, repeats, resampling, simhash, token_counts, token_files,
+                                   top_search, toxicity, transducer)
 from retail_analytics.session import checkpoint_dir
 from retail_analytics.sources.tables import read_table
 
@@ -94,3 +95,27 @@ def embedding_groups(spark: SparkSession, location: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
     """The 5 best matches of every 50th embedding among all others."""
     return top_search.search_top(read_table(spark, location, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """How many stretches of 12 words or more repeat with a fixed period in each document, the longest one, and
+    digests of them all and of the text without their repetitions."""
+    found = periodic.collapse_runs(documents, min_length=12)
+    order = F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("longest", F.array_max(order)).select(
+        "doc_id", F.size("runs").cast(LongType()).alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def common_lines_dropped(spark: SparkSession, location: str) -> DataFrame:
+    """What each document keeps once lines of 20 characters found in 3 documents stay in the last of them only."""
+    cut = common_lines.drop_common_lines(read_table(spark, location, "documents"), min_documents=3, min_length=20)
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_resample(spark: SparkSession, location: str) -> DataFrame:
+    """The tenth of the documents whose words are distributed most like the benchmark's, drawn at random by weight."""
+    return resampling.resample(read_table(spark, location, "documents"), read_table(spark, location, "benchmark"), percent=10)
