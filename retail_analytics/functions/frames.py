@@ -45,22 +45,25 @@ def _input_bytes(df: DataFrame, max_files: int) -> int | None:
 
 
 def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES,
-                      max_rows: int = BROADCAST_MAX_ROWS, max_files: int = BROADCAST_MAX_FILES) -> DataFrame:
+                      max_rows: int = BROADCAST_MAX_ROWS, max_files: int = BROADCAST_MAX_FILES,
+                      by_rows: bool = False) -> DataFrame:
     """Mark ``df`` for broadcast only if it is provably small.
 
     For a frame read from files the bound is the size of those files (the
     dimensions are projections, filters and aggregates of their scans, so
     they are never larger than their input); this is a metadata check. A
     frame with no input files (built in memory) is counted, stopping after
-    ``max_rows + 1`` rows. A larger frame is returned unmarked, so the join
+    ``max_rows + 1`` rows; so is any frame with ``by_rows``, for frames that
+    hold many more or far fewer rows than their files. A larger frame is returned unmarked, so the join
     falls back to a shuffle join that adaptive execution can still convert
     at run time.
     """
-    size = _input_bytes(df, max_files)
-    if size is not None:
-        return F.broadcast(df) if size <= max_bytes else df
-    if df.inputFiles():
-        return df
+    if not by_rows:
+        size = _input_bytes(df, max_files)
+        if size is not None:
+            return F.broadcast(df) if size <= max_bytes else df
+        if df.inputFiles():
+            return df
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

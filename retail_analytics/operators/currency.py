@@ -153,3 +153,26 @@ def country_monthly_revenue_local(sales: DataFrame, customers: DataFrame, rates:
             .agg(F.sum("revenue_usd").alias("revenue_usd"),
                  F.sum("revenue_local").alias("revenue_local"),
                  F.sum("num_lines").alias("num_lines")))
+
+
+def last_known_rates(rates: DataFrame, last_day) -> DataFrame:
+    """Per currency and day, up to ``last_day``, the latest rate known by then and its date.
+
+    The gaps between rates are filled, so that lines can be matched by equality.
+    The result has at most one row per currency and day.
+    """
+    by_date = Window.partitionBy("currency").orderBy("date")
+    known = rates.groupBy("currency", "date").agg(F.max("exchange_rate").alias("exchange_rate"))
+    until = F.greatest("date", F.coalesce(F.date_sub(F.lead("date").over(by_date), 1), F.lit(last_day)))
+    return known.withColumn("until", until).select(
+        "currency", F.explode(F.sequence("date", "until")).alias("order_date"), F.col("date").alias("rate_date"), "exchange_rate")
+
+
+def profit_last_known_rate(sales: DataFrame, rates: DataFrame, last_day) -> DataFrame:
+    """Each line's profit at the last rate of its currency known on its order
+    date; null where none was known. No line is dropped. ``last_day`` is the
+    last order date, or any later day."""
+    filled = bounded_broadcast(last_known_rates(rates, last_day), by_rows=True)
+    coded = sales.withColumn("currency", normalize_currency(F.col("currency_code")))
+    return (coded.join(filled, ["currency", "order_date"], "left")
+            .withColumn("profit_local", F.col("profit") * F.col("exchange_rate")))

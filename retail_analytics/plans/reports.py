@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 
 from retail_analytics.functions import conform
 from retail_analytics.operators import approx as AP
+from retail_analytics.operators import baskets as B
 from retail_analytics.operators import calendar as CAL
 from retail_analytics.operators import currency as CUR
 from retail_analytics.operators import customers as C
 from retail_analytics.operators import forecast as FC
+from retail_analytics.operators import journeys as J
 from retail_analytics.operators import lines as L
 from retail_analytics.operators import products as P
 from retail_analytics.operators import quality as Q
+from retail_analytics.operators import ranks as RK
 from retail_analytics.operators import retention as RT
 from retail_analytics.operators import sales as S
 from retail_analytics.schemas import RAW_TABLES
@@ -626,3 +629,41 @@ def churn_propensity_model(spark: SparkSession, location: str, as_of_month=LAST_
     products, customers = _read(spark, location, "products", "customers")
     scores = FC.churn_scores(current_lines(spark, location), products, customers, as_of_month, held_out=True)
     return conform(scores, PROPENSITY_COLUMNS)
+
+
+RULE_COLUMNS = ("antecedent string, consequent bigint, num_orders bigint, support double, confidence double, "
+                "lift double")
+SEQUENCE_COLUMNS = "sequence string, num_steps int, num_customers bigint, support double, continuation double"
+WAIT_COLUMNS = "purchase_number int, days int, num_waiting bigint, num_returned bigint, share_waiting double"
+RANK_ACTIVITY_COLUMNS = ("month date, spend_rank string, gender string, country string, num_customers bigint, "
+                         "num_active bigint, active_rate double, num_rank_ups bigint")
+LAST_RATE_COLUMNS = ("order_id bigint, line_item int, order_date date, currency string, profit decimal(38,2), "
+                     "rate_date date, exchange_rate decimal(10,4), profit_local decimal(38,6)")
+
+
+def product_association_rules(spark: SparkSession, location: str, min_support: float = 0.00005) -> DataFrame:
+    """Which products, alone or together, make another one in the same order more likely."""
+    return conform(B.association_rules(priced(spark, location), min_support), RULE_COLUMNS)
+
+
+def purchase_sequences(spark: SparkSession, location: str, min_share: float = 0.05) -> DataFrame:
+    """Product subcategories that customers buy one after another."""
+    return conform(J.purchase_sequences(priced(spark, location), min_share), SEQUENCE_COLUMNS)
+
+
+def time_to_next_purchase(spark: SparkSession, location: str) -> DataFrame:
+    """How long customers wait before they buy again after each purchase."""
+    return conform(J.time_to_next_purchase(current_lines(spark, location)), WAIT_COLUMNS)
+
+
+def rank_activity_report(spark: SparkSession, location: str) -> DataFrame:
+    """Customers, buyers and rises in spend rank per month, rank, gender and country."""
+    products, customers = _read(spark, location, "products", "customers")
+    return conform(RK.rank_activity(current_lines(spark, location), products, customers), RANK_ACTIVITY_COLUMNS)
+
+
+def profit_last_known_rate(spark: SparkSession, location: str) -> DataFrame:
+    """Line profit converted at the last exchange rate known on the order date."""
+    order_lines, rates = _read(spark, location, "order_lines", "fx_rates")
+    last_day = order_lines.agg(F.max("order_date")).first()[0]
+    return conform(CUR.profit_last_known_rate(priced(spark, location), rates, last_day), LAST_RATE_COLUMNS)

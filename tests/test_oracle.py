@@ -5,15 +5,19 @@ from __future__ import annotations
 
 import pytest
 
-from retail_analytics.plans import reports
+from retail_analytics.plans import reports, warehouse
 from tests.oracle import compare, sql_names
 
 
+def query(name):
+    return getattr(reports, name, None) or getattr(warehouse, name)
+
+
 @pytest.mark.parametrize("name", sql_names())
 def test_matches_reference_sql(spark, location, name):
-    compare(getattr(reports, name)(spark, location), location, name)
+    compare(query(name)(spark, location), location, name)
 
 
 @pytest.mark.parametrize("name", sql_names())
 def test_matches_reference_sql_on_odd_rows(spark, odd_location, name):
-    compare(getattr(reports, name)(spark, odd_location), odd_location, name)
+    compare(query(name)(spark, odd_location), odd_location, name)
