@@ -155,3 +155,20 @@ def test_vectors_of_odd_length_link_with_their_equals(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").coalesce(1)
     found = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.link_embeddings(table).collect()}
     assert found == {0: (1, 0), 1: (1, 0)} | {i: (5, 2) for i in range(2, 8)}
+
+
+def test_no_link_at_the_limit_is_missed(spark, monkeypatch):
+    """Pairs made to have a cosine just above or below 0.98, in cells split over several tasks."""
+    monkeypatch.setattr(embeddings, "BLOCK_VECTORS", 50)
+    rng = np.random.default_rng(12)
+    rows, expected = [], {}
+    for i in range(600):
+        a, b = rng.normal(size=(2, 32))
+        a /= np.linalg.norm(a)
+        b -= a * (a @ b)
+        b /= np.linalg.norm(b)
+        cosine = 0.9801 if i % 2 else 0.9799
+        rows += [(2 * i, [float(x) for x in a], 1), (2 * i + 1, [float(x) for x in 5 * (cosine * a + (1 - cosine ** 2) ** 0.5 * b)], 1)]
+        expected |= {2 * i: (i % 2, 2 * i), 2 * i + 1: (i % 2, 2 * i + 1 - i % 2)}
+    found = embeddings.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == expected
