@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 MEMO_WORDS = 1_000_000
 # Rows handed to a function at once; a batch of very long texts stays small.
 BATCH_ROWS = 500
+SLICE_BYTES = 8 << 20  # text in a slice of a batch
 
 
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
@@ -67,3 +70,15 @@ def map_texts(df: DataFrame, function: Callable[[list[str]], dict[str, pa.Array
 
 def _array(values) -> pa.Array:
     return values if isinstance(values, pa.Array) else pa.array(values)
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches`` cut so that each part holds about ``SLICE_BYTES`` of text in its last column, or one row."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(batch.num_columns - 1)).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop

@@ -23,27 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_analytics.functions.positions import global_positions
+from retail_analytics.llm.batches import slices
 
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # what separates words once A-Z are in lower case
 SCALE = 1000  # gains, weights and scores are whole thousandths
-SLICE_BYTES = 8 << 20  # text handled at once
 LONG_WORD = 32  # bytes of a word above which its checksum is taken on its own
 # What one more byte does to a CRC-32, by the lowest byte of its inverted state.
 CRC_STEPS = np.array([zlib.crc32(bytes([i ^ 255])) ^ 0xFF000000 for i in range(256)], np.uint32)
 
 
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``batches`` cut so that each part holds about ``SLICE_BYTES`` of text in its last column, or one row."""
-    for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch.column(batch.num_columns - 1)).to_numpy(zero_copy_only=False).astype(np.int64))
-        start = 0
-        while start < batch.num_rows:
-            before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
-            yield batch.slice(start, stop - start)
-            start = stop
-
-
 def checksums(words: pa.LargeBinaryArray, before: np.ndarray | None = None) -> np.ndarray:
     """The CRC-32 of each word, or of the bytes with checksum ``before`` and the word after them."""
     starts = np.frombuffer(words.buffers()[1], np.int64)[words.offset:][:len(words) + 1]

@@ -7,19 +7,23 @@ import struct
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retail_analytics.llm.batches import MEMO_WORDS, split_words
+from retail_analytics.llm.batches import LOOSE_SPACE, Memo, slices, split_words
 
 BLOCK_IDS = 65_536
 # A chunk is closed once it holds this many ids; it holds whole documents.
 CHUNK_IDS = 1_000_000
 MAGIC = b"IDPL"
+# Words of Latin letters, and those with marks or single line feeds between; apostrophes can belong to letters.
+LETTERS = "[A-Za-zÀ-ÖØ-öø-ʯ]+"
+MARKS = r"(?:[!-&(-/:-@\[-`{-~]+\n?|\n)"
+LATIN, MIXED, PARTS = re.compile(LETTERS), re.compile(f"{LETTERS}(?:{MARKS}{LETTERS})*{MARKS}?"), re.compile(f"{LETTERS}|{MARKS}")
 
 
 def pack_ids(ids: np.ndarray, block: int = BLOCK_IDS) -> bytes:
@@ -61,12 +65,13 @@ class Encoder:
 
     Byte-level models that split texts at the usual pattern never join a
     space to what precedes it when another character follows. Texts are cut
-    there, the library encodes the words not met before, and the ids are
-    joined. A text with an added token in it goes to the library whole.
+    there, words not met before are encoded, and a batch's ids are gathered in
+    one step. A text with an added token in it goes to the library whole.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.library = Tokenizer.from_file(tokenizer_file)
         self.library.no_truncation()
@@ -75,23 +80,44 @@ class Encoder:
             raise ValueError("only byte-level models without a normalizer")
         added = [re.escape(t.content) for t in self.library.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(added) or "(?!)")
-        self.words: dict[str, bytes] = {}
-        # The pattern always parts a letter from these marks.
-        self.marks = dict(zip(".,", self._encode([".", ","])))
+        self.words, self.parts = Memo(self._word), Memo(self._part)  # with and without a space before them
+        spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {ord(c): spelled(c)[0][0] for c in map(chr, range(0x41, 0x2B0)) if LATIN.fullmatch(c)}
+        self.space = spelled(" ")[0][0]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
-        cut = [[text] if self.added.search(text) else split_words(text) for text in texts]
-        starts = self._encode([words[0] for words in cut])
-        new = set(chain.from_iterable(words[1:] for words in cut)).difference(self.words)
-        if len(self.words) + len(new) > MEMO_WORDS:
-            self.words.clear()
-            new = set(chain.from_iterable(words[1:] for words in cut))
-        marked = {word for word in new if word[-1:] in self.marks and word[-2:-1].isalpha()}
-        plain = list((new - marked | {word[:-1] for word in marked}).difference(self.words))
-        self.words.update(zip(plain, self._encode([" " + word for word in plain])))
-        self.words.update((word, self.words[word[:-1]] + self.marks[word[-1]]) for word in marked)
-        return [start + b"".join(map(self.words.__getitem__, words[1:])) for start, words in zip(starts, cut)]
+        if any(LOOSE_SPACE.search(t) or self.added.search(t) for t in texts):
+            lists = pa.array([[t] if self.added.search(t) else split_words(t) for t in texts], pa.large_list(pa.large_string()))
+            words, starts = lists.flatten(), lists.offsets.to_numpy()
+        else:
+            lists = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+            words, starts = lists.flatten(), lists.offsets.to_numpy().astype(np.int64)
+        coded = words.dictionary_encode()
+        names, places = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
+        # Only the first word of a text has no space before it.
+        firsts = self._encode(words.take(pa.array(starts[:-1])).to_pylist())
+        places[starts[:-1]] = len(names) + np.arange(len(texts))
+        used = np.bincount(places, minlength=len(names))[:len(names)].tolist()
+        pieces = [self.words[name] if n else b"" for name, n in zip(names, used)]
+        ids = pa.array(pieces + firsts, pa.large_binary()).take(pa.array(places))
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[starts].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        return [bytes(data[a:b]) for a, b in zip(ends, ends[1:])]
+
+    def _word(self, word: str) -> bytes:
+        if LATIN.fullmatch(word):
+            return self._letters(self.space + word.translate(self.letters))
+        if MIXED.fullmatch(word):  # the pattern parts letters from marks
+            first, *others = PARTS.findall(word)
+            return self.words[first] + b"".join(map(self.parts.__getitem__, others))
+        return self._encode([" " + word])[0]
+
+    def _part(self, part: str) -> bytes:
+        return self._letters(part.translate(self.letters)) if LATIN.fullmatch(part) else self._encode([part])[0]
+
+    def _letters(self, spelled: str) -> bytes:
+        return array("I", [t.id for t in self.library.model.tokenize(spelled)]).tobytes()
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
@@ -110,12 +136,12 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     (``ids``) beside its index: ``shard`` (the range's number), ``start`` (ids
     before the chunk in its shard), ``doc_ids`` and ``lengths``. Spark's
     writer commits the files, so a lost task leaves nothing behind and any
-    storage will do. A null text gives the end id alone; repeated rows are
-    written each time.
+    storage will do. A null text gives the end id alone; rows that repeat an id
+    are written each, in order of their texts.
     """
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
+            .repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
             .select(F.spark_partition_id().alias("shard"), "doc_id", "text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,18 +156,16 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
                  pa.array([pack_ids(ids)], pa.binary())],
                 names=["shard", "start", "n_ids", "doc_ids", "lengths", "ids"])
 
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                shard = part["shard"][0].as_py()
-                encoded = _encoder(tokenizer_file).encode(part["text"].to_pylist())
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), encoded):
-                    docs.append(doc_id)
-                    held.append(ids + end)
-                    size += len(held[-1]) // 4
-                    if size >= CHUNK_IDS:
-                        yield chunk()
-                        start, size, docs, held = start + size, 0, [], []
+        for part in slices(batches):
+            shard = part["shard"][0].as_py()
+            encoded = _encoder(tokenizer_file).encode(part["text"].to_pylist())
+            for doc_id, ids in zip(part["doc_id"].to_pylist(), encoded):
+                docs.append(doc_id)
+                held.append(ids + end)
+                size += len(held[-1]) // 4
+                if size >= CHUNK_IDS:
+                    yield chunk()
+                    start, size, docs, held = start + size, 0, [], []
         if held:
             yield chunk()
 

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from retail_analytics.llm import common_lines, periodic, resampling
+from retail_analytics.llm import batches, common_lines, periodic, resampling
 from tests.llm.rows import documents, odd_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -123,7 +123,7 @@ def test_resampling_equals_brute_force(spark, longest):
 
 def test_long_texts_are_handled_in_slices():
     batch = pa.record_batch({"text": ["a" * (5 << 20), "b" * (5 << 20), "c" * (20 << 20), "", "d"]})
-    assert [b.num_rows for b in resampling.slices([batch])] == [1, 1, 1, 2]
+    assert [b.num_rows for b in batches.slices([batch])] == [1, 1, 1, 2]
 
 
 def test_empty_tables(spark):

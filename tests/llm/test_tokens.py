@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -85,3 +86,13 @@ def test_empty_table_and_repeats(spark, tmp_path):
     twice = documents(spark, ["same", "same", None], ids=[4, 4, None])
     counts = Counter(tuple(r) for r in token_counts.count_tokens(twice, tokenizer("piece_bpe_32k.model")).collect())
     assert sorted(counts.values()) == [1, 2]
+
+
+def test_encoder_equals_the_library_on_marks_and_apostrophes():
+    """Made-up texts of letters, marks and line feeds, with and without several blanks in a row."""
+    encoder, rng = token_files.Encoder(tokenizer("byte_bpe_50k.json")), random.Random(3)
+    pieces = [*"aZésdtm.,!$&'09_-\n\n  ", "'re", "ll", "漢", "\u0301", "×", "ʰ", "\xa0", "<|endoftext|>"]
+    for _ in range(300):
+        texts = ["".join(rng.choices(pieces, k=rng.randint(0, 25))) for _ in range(20)]
+        texts = texts if rng.random() < 0.5 else [" ".join(t.split()).replace("<|endoftext|>", "").strip() for t in texts]
+        assert encoder.encode(texts) == encoder._encode(texts)
