@@ -13,6 +13,7 @@ from retail_analytics.functions import bounded_broadcast, conform, month_start
 from retail_analytics.operators import calendar as CAL
 from retail_analytics.operators import dimensions as D
 from retail_analytics.operators import lines as L
+from retail_analytics.operators import people as P
 from retail_analytics.operators import retention as RT
 from retail_analytics.operators import sales as S
 from retail_analytics.plans import reports as R
@@ -35,6 +36,7 @@ RECONCILIATION_COLUMNS = ("mart string, month date, mart_total decimal(38,2), li
                           "difference decimal(38,2)")
 ROLLUP_COLUMNS = ("ymd date, country string, category string, total_profit decimal(38,2), total_revenue decimal(38,2), "
                   "approx_orders bigint, approx_customers bigint")
+PERSON_COLUMNS = "customer_id bigint, person_id bigint"
 # Sketches of 2**14 registers: distinct counts are off by 0.8 % typically, so 5 % is over six times that.
 SKETCH_PRECISION = 14
 
@@ -142,3 +144,12 @@ def roll_up(mart: DataFrame, by: list[str]) -> DataFrame:
     rows = mart.groupBy(*by).agg(*totals, *sketches).cube(*by).agg(*totals, *sketches)
     counts = [F.greatest(F.hll_sketch_estimate(c), F.lit(1)).alias(f"approx_{c}") for c in ("orders", "customers")]
     return rows.where("total_profit IS NOT NULL").select(*by, "total_profit", "total_revenue", *counts)
+
+
+def merge_duplicate_customers(customers: DataFrame, target: str | None = None) -> DataFrame:
+    """Give customer records that belong to one person one id, and save the
+    table of record and person ids for other reports to join."""
+    spark = customers.sparkSession
+    table = f"{target or job_root(spark, 'merge_duplicate_customers')}/customer_persons"
+    replace_table(conform(P.merge_duplicates(customers), PERSON_COLUMNS), table)
+    return read_mart(spark, table)

@@ -6,11 +6,12 @@ from __future__ import annotations
 import pytest
 
 from retail_analytics.plans import reports, warehouse
+from retail_analytics.streaming import lapses
 from tests.oracle import compare, sql_names
 
 
 def query(name):
-    return getattr(reports, name, None) or getattr(warehouse, name)
+    return next(getattr(m, name) for m in (reports, warehouse, lapses) if hasattr(m, name))
 
 
 @pytest.mark.parametrize("name", sql_names())
