@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from retail_analytics.llm import embeddings, graph, repeats, simhash
+from retail_analytics.functions import graph
+from retail_analytics.llm import embeddings, repeats, simhash
 from tests.llm.rows import documents
 
 
