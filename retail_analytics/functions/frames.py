@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import re
 
 from pyspark.sql import DataFrame
@@ -29,19 +31,34 @@ def conform(df: DataFrame, spec: str) -> DataFrame:
     return df.select([F.col(name).cast(dtype).alias(name) for name, dtype in parse_columns(spec)])
 
 
+def _statuses(df: DataFrame, paths: list[str]) -> list:
+    sc = df.sparkSession.sparkContext
+    conf, found = sc._jsc.hadoopConfiguration(), []
+    for name in paths:
+        path = sc._jvm.org.apache.hadoop.fs.Path(name)
+        found.append(path.getFileSystem(conf).getFileStatus(path))
+    return found
+
+
 def _input_bytes(df: DataFrame, max_files: int) -> int | None:
     """Total size of the files ``df`` reads, or None if it reads none or more
     than ``max_files``. Metadata only: no Spark job runs."""
     files = df.inputFiles()
-    if not files or len(files) > max_files:
-        return None
-    sc = df.sparkSession.sparkContext
-    jvm, conf = sc._jvm, sc._jsc.hadoopConfiguration()
-    total = 0
-    for name in files:
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
+    return sum(s.getLen() for s in _statuses(df, files)) if files and len(files) <= max_files else None
+
+
+def input_state(*frames: DataFrame) -> str:
+    """A digest of the files that ``frames`` read: names, sizes and times of change.
+
+    It changes when files are added, removed or replaced. Of a table of very
+    many files, all names but only the folders' times are looked at.
+    """
+    state = []
+    for df in frames:
+        files = sorted(df.inputFiles())
+        paths = files if len(files) <= BROADCAST_MAX_FILES else sorted({name.rpartition("/")[0] for name in files})
+        state.append([files, [(s.getLen(), s.getModificationTime()) for s in _statuses(df, paths)]])
+    return hashlib.sha256(json.dumps(state).encode()).hexdigest()
 
 
 def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES,

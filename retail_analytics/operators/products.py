@@ -72,13 +72,17 @@ def subcategory_pairs_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
     return _rank_pairs(counts)
 
 
-def subcategory_pairs_orders(sales: DataFrame, products: DataFrame) -> DataFrame:
+def subcategory_pairs_orders(sales: DataFrame) -> DataFrame:
     """Unordered pairs of different subcategories, counted once per order
-    that holds both; ``subcategory_1 < subcategory_2`` in binary order."""
-    per_sub = sales.groupBy("order_id", "subcategory").agg(F.lit(1).alias("_c"))
-    counts = _pair_counts(per_sub, "subcategory", "_c", "subcategory", _subcategory_list(products),
-                          "subcategory_2", "subcategory_1")
-    return _rank_pairs(counts.select("subcategory_1", "subcategory_2", "num_appearances_together"))
+    that holds both; ``subcategory_1 < subcategory_2`` in binary order.
+
+    Each order is reduced to the set of its subcategories, which the product
+    dimension bounds, and gives the pairs of that set.
+    """
+    held = sales.groupBy("order_id").agg(F.array_sort(F.collect_set("subcategory")).alias("held")).where(F.size("held") > 1)
+    pairs = held.select("held", F.posexplode("held").alias("place", "subcategory_1")).select(
+        "subcategory_1", F.explode(F.expr("slice(held, place + 2, size(held))")).alias("subcategory_2"))
+    return _rank_pairs(pairs.groupBy("subcategory_1", "subcategory_2").agg(F.count(F.lit(1)).alias("num_appearances_together")))
 
 
 def top_products(per_customer_product: DataFrame, customers: DataFrame, products: DataFrame,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from retail_analytics.functions import (bounded_broadcast, month_start, pct_change,
                                         round_half_away_ratio, safe_ratio)
+from retail_analytics.session import materialize
 
 
 def monthly_profit(sales: DataFrame) -> DataFrame:
@@ -162,13 +163,6 @@ def basket_size_distribution(lines: DataFrame) -> DataFrame:
                  F.max("units").alias("max_units")))
 
 
-def order_years(lines: DataFrame) -> list[int]:
-    """The distinct order years of the lines, ascending. The list is bounded
-    by the calendar span of the data, so it is collected to name columns."""
-    rows = lines.select(F.year("order_date").alias("y")).where(F.col("y").isNotNull()).distinct().collect()
-    return sorted(r["y"] for r in rows)
-
-
 def orders_by_year(lines: DataFrame, customers: DataFrame, years: list[int]) -> DataFrame:
     """Distinct orders per customer country, one ``num_orders_<year>`` column
     per year in ``years``; empty cells are 0 and a country whose lines all
@@ -185,3 +179,20 @@ def orders_by_year(lines: DataFrame, customers: DataFrame, years: list[int]) ->
     renamed = pivoted.select("country", *[F.coalesce(F.col(str(y)), F.lit(0)).alias(f"num_orders_{y}")
                                           for y in years])
     return renamed
+
+
+def orders_by_every_year(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """``orders_by_year`` for all years in which anyone ordered, in order.
+
+    Lines are read once: they are counted per country and year, and that small
+    table names the columns and fills them. Its years are bounded by the
+    calendar. Lines of unknown customers add years but no orders.
+    """
+    keyed = lines.select("customer_id", F.year("order_date").alias("year"), "order_id").distinct()
+    known = customers.select("customer_id", "country", F.lit(True).alias("known"))
+    counts = materialize(keyed.join(known, "customer_id", "left").groupBy("known", "country", "year").agg(
+        F.count_distinct("order_id").alias("num_orders")))
+    years = sorted(r["year"] for r in counts.select("year").where("year IS NOT NULL").distinct().collect())
+    sums = [F.sum(F.when(F.col("year") == y, F.col("num_orders")).otherwise(0)).alias(f"num_orders_{y}") for y in years]
+    rows = counts.where("known").groupBy("country")
+    return rows.agg(*sums) if sums else counts.where("known").select("country").distinct()

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_analytics.functions import conform, month_start
+from retail_analytics.functions.frames import input_state
 from retail_analytics.operators import calendar as CAL
 from retail_analytics.operators import currency as CUR
 from retail_analytics.operators import customers as C
@@ -322,7 +323,7 @@ def profit_report_job(spark: SparkSession, location: str, target: str | None = N
         "cumulative_profit_growth": conform(S.cumulative_profit_growth(sales), R.GROWTH_COLUMNS),
         "high_growth_months": conform(S.high_growth_months(sales), R.GROWTH_COLUMNS),
         "subcategory_pairs_lines": conform(P.subcategory_pairs_lines(sales, t["products"]), R.PAIRS_COLUMNS),
-        "subcategory_pairs_orders": conform(P.subcategory_pairs_orders(sales, t["products"]), R.PAIRS_COLUMNS),
+        "subcategory_pairs_orders": conform(P.subcategory_pairs_orders(sales), R.PAIRS_COLUMNS),
         "top_products_by_country": conform(P.top_products_by_country(sales, t["customers"], t["products"]),
                                            R.TOP_PRODUCTS_COLUMNS),
         "store_efficiency": conform(CUR.store_efficiency(sales, t["stores"], t["fx_rates"], "date_currency"),
@@ -352,16 +353,19 @@ def nightly_marts_refresh(spark: SparkSession, location: str, target: str | None
     monthly active customers and cohorts, calendar. The marts read the
     current versions that the second step writes, so they equal the reports
     of the same name and the raw export is deduplicated once for them. Each
-    finished step is recorded; a rerun after a failure skips recorded steps.
-    When the last one is done the record is cleared, so the next night
-    rebuilds everything. ``stop_after`` ends the run after that many new
+    finished step is recorded with the state of the raw tables; a rerun after a
+    failure skips recorded steps, unless a raw table or ``as_of_month`` has
+    changed since, when it starts again. When the last step is done the record
+    is cleared, so the next night rebuilds everything. ``stop_after`` ends the run after that many new
     steps (to exercise resuming). Returns one row per step with its table
     and row count.
     """
     root = target or job_root(spark, "nightly_marts_refresh")
     progress_path = f"{root}/_progress.json"
-    done = read_progress(spark, progress_path).get("done", [])
-    products, customers, stores = (read_table(spark, location, n) for n in ("products", "customers", "stores"))
+    products, customers, stores, order_lines = (read_table(spark, location, n) for n in ("products", "customers", "stores", "order_lines"))
+    state = f"{input_state(products, customers, stores, order_lines)} {as_of_month}"
+    progress = read_progress(spark, progress_path)
+    done = progress.get("done", []) if progress.get("state") == state else []
 
     def clean():
         ingest_order_lines(spark, location, f"{root}/ingest")
@@ -374,8 +378,7 @@ def nightly_marts_refresh(spark: SparkSession, location: str, target: str | None
 
     steps = [
         ("clean_order_lines", clean),
-        ("current_order_lines", lambda: replace_table(conform(L.latest_lines(read_table(
-            spark, location, "order_lines")), R.LINE_COLUMNS), f"{root}/current_order_lines")),
+        ("current_order_lines", lambda: replace_table(conform(L.latest_lines(order_lines), R.LINE_COLUMNS), f"{root}/current_order_lines")),
         ("sales_lines", lambda: replace_table(conform(L.priced_lines(current(), products), R.SALES_LINES_COLUMNS),
                                               f"{root}/sales_lines", partition_by=["ymd"])),
         ("sales_overview", lambda: replace_table(conform(S.sales_overview(priced_lines(), stores),
@@ -401,7 +404,7 @@ def nightly_marts_refresh(spark: SparkSession, location: str, target: str | None
             break
         run()
         done.append(name)
-        write_progress(spark, progress_path, {"done": done})
+        write_progress(spark, progress_path, {"state": state, "done": done})
         ran += 1
     if len(done) == len(steps):
         write_progress(spark, progress_path, {})

@@ -254,8 +254,7 @@ def subcategory_pairs_lines(spark: SparkSession, location: str) -> DataFrame:
 
 def subcategory_pairs_orders(spark: SparkSession, location: str) -> DataFrame:
     """Unordered subcategory pairs by the number of orders holding both."""
-    products = read_table(spark, location, "products")
-    return conform(P.subcategory_pairs_orders(priced(spark, location), products), PAIRS_COLUMNS)
+    return conform(P.subcategory_pairs_orders(priced(spark, location)), PAIRS_COLUMNS)
 
 
 def top_products_by_country(spark: SparkSession, location: str, k: int = 2) -> DataFrame:
@@ -384,11 +383,8 @@ def orders_by_year(spark: SparkSession, location: str, years=None) -> DataFrame:
 
 def orders_by_year_dynamic(spark: SparkSession, location: str) -> DataFrame:
     """Distinct orders per customer country, one column per year found."""
-    customers = read_table(spark, location, "customers")
-    lines = current_lines(spark, location)
-    years = S.order_years(lines)
-    out = S.orders_by_year(lines, customers, years)
-    return conform(out, "country string" + "".join(f", num_orders_{y} bigint" for y in years))
+    out = S.orders_by_every_year(current_lines(spark, location), read_table(spark, location, "customers"))
+    return conform(out, "country string" + "".join(f", {c} bigint" for c in out.columns[1:]))
 
 
 def monthly_active_customers(spark: SparkSession, location: str) -> DataFrame:

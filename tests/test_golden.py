@@ -61,7 +61,7 @@ def test_subcategory_pairs(t):
                        "subcategory_1", "subcategory_2", "num_appearances_together", "rank_pair")
     assert lines_pairs == [("Desktops", "Desktops", 1, 2), ("Desktops", "Movie DVD", 1, 2),
                            ("Movie DVD", "Desktops", 2, 1)]
-    order_pairs = rows(P.subcategory_pairs_orders(t["sales"], t["products"]),
+    order_pairs = rows(P.subcategory_pairs_orders(t["sales"]),
                        "subcategory_1", "subcategory_2", "num_appearances_together", "rank_pair")
     assert order_pairs == [("Desktops", "Movie DVD", 2, 1)]
 

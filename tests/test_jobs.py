@@ -128,6 +128,19 @@ def test_next_night_rebuilds_every_mart(spark, small_location, root):
     assert all(second[s] < first[s] for s in ("sales_lines", "sales_overview", "monthly_profits", "calendar"))
 
 
+def test_lines_that_arrive_after_a_failed_night_are_in_every_mart(spark, small_location, root):
+    for name in ("customers", "products", "stores", "order_lines"):
+        rows = spark.read.parquet(f"{small_location}/{name}.parquet")
+        rows = rows.where("order_date < '2019-01-01'") if name == "order_lines" else rows
+        rows.write.parquet(f"{root}/raw/{name}.parquet")
+    assert jobs.nightly_marts_refresh(spark, f"{root}/raw", root, stop_after=4).count() == 4
+    later = spark.read.parquet(f"{small_location}/order_lines.parquet").where("order_date >= '2019-01-01'")
+    later.write.mode("append").parquet(f"{root}/raw/order_lines.parquet")
+    assert jobs.nightly_marts_refresh(spark, f"{root}/raw", root).count() == 10
+    assert same(read_mart(spark, f"{root}/sales_overview"), reports.sales_overview(spark, small_location))
+    assert same(read_mart(spark, f"{root}/monthly_profits"), reports.monthly_profit(spark, small_location))
+
+
 def test_quarantine_keeps_each_rejection_once(spark, small_location, root):
     found = jobs.quarantine_order_lines(spark, small_location, root)
     jobs.quarantine_order_lines(spark, small_location, root)
