@@ -36,10 +36,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, location: str) -
     """
     cut = repeats.remove_repeats(docs, length=50, keep=[F.struct("*").alias("row")], whole_characters=True)
     text = F.when(F.size("starts") == 0, F.col("row.text")).otherwise(F.col("kept").cast("string"))
-    cut = cut.select("row.*", text.alias("_left")).withColumn("text", F.col("_left"))
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(*[f"`{c}`" for c in docs.columns])
+    made = {"text": text, "n_chars": F.length(text)}
+    return cut.select(*[made[f.name].cast(f.dataType).alias(f.name) if f.name in made else F.col("row")[f.name].alias(f.name)
+                        for f in docs.schema.fields])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
