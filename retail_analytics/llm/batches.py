@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Entries that a worker's memo of words holds before it starts anew.
 MEMO_WORDS = 1_000_000
@@ -54,7 +55,7 @@ def map_texts(df: DataFrame, function: Callable[[list[str]], dict[str, pa.Array
     """
     kept = df.select(*(keep or ["doc_id"]))
     names = kept.columns
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields)
+    fields = StructType([*kept.schema.fields, *StructType.fromDDL(schema).fields])
     rows = df.select(*(keep or ["doc_id"]), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +66,7 @@ def map_texts(df: DataFrame, function: Callable[[list[str]], dict[str, pa.Array
                 yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(_array, made.values())],
                                                  names=[*names, *made])
 
-    return rows.mapInArrow(run, f"{fields}, {schema}")
+    return rows.mapInArrow(run, fields)
 
 
 def _array(values) -> pa.Array:

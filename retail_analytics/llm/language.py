@@ -139,10 +139,10 @@ def train(data: np.ndarray, target: np.ndarray, languages: list[str], steps: int
     return network
 
 
-def fit(documents: DataFrame, sample: int = FIT_DOCUMENTS) -> ByteNetwork | None:
+def fit(documents: DataFrame, sample: int = FIT_DOCUMENTS, windows: int = FIT_WINDOWS) -> ByteNetwork | None:
     """Train on about ``sample`` of ``documents`` (``doc_id``, ``text``, ``lang`` not null) of each
     language at most, those with the least hash of their id in each of ``FIT_PARTS`` parts, and
-    ``FIT_WINDOWS`` windows spread over each. Every language is learned, with the same weight.
+    ``windows`` windows of ``WINDOW`` bytes spread over the whole of each. Every language is learned, with the same weight.
     None if there are no texts."""
     hashed = F.xxhash64("doc_id")
     part = Window.partitionBy("lang", F.pmod(hashed, F.lit(FIT_PARTS))).orderBy(hashed, "doc_id")
@@ -155,7 +155,7 @@ def fit(documents: DataFrame, sample: int = FIT_DOCUMENTS) -> ByteNetwork | None
             langs, parts = [], []
             for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
                 body = text.encode()
-                starts = np.unique(np.linspace(0, max(0, len(body) - WINDOW), FIT_WINDOWS).astype(int))
+                starts = np.unique(np.linspace(0, max(0, len(body) - WINDOW), windows).astype(int))
                 parts += [body[i:i + WINDOW] for i in starts]
                 langs += [lang] * len(starts)
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(parts, pa.binary())], names=["lang", "part"])

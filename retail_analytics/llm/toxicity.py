@@ -18,7 +18,6 @@ from retail_analytics.session import materialize
 
 # Most labelled documents that a model is fitted on, and most words it holds.
 FIT_DOCUMENTS = 20_000
-MODEL_WORDS = 20_000
 PRIOR_SHARE = 0.1  # weight of the Dirichlet prior, as a share of the words counted
 LEAST_Z = 2.5  # standard errors by which a word's log-odds must differ from 0
 LEAST_ODDS = 1.0  # and the difference itself: smaller ones follow topic or language
@@ -109,14 +108,14 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = FIT_DOCUMENTS) ->
     """Fit a model to the ``documents`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
     It learns from at most ``sample`` labels, those with the least hash of
-    their id. A word counts once per text, in the cluster; the words that occur in
-    at least 3 toxic or 50 clean texts, at most ``MODEL_WORDS`` with the
-    strongest difference, form the model. Without both kinds of label every
+    their id, and from one text of each. A word counts once per text, in the
+    cluster; of the words that occur in at least 3 toxic or 50 clean texts, all
+    that differ significantly form the model. Without both kinds of label every
     text scores as the share of toxic ones.
     """
     chosen = (labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    rows = materialize(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    rows = materialize(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
@@ -133,10 +132,8 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = FIT_DOCUMENTS) ->
     if not toxic or not clean:
         share = rows.agg(F.avg("toxic")).first()[0] or 0.0
         return ToxicityModel({}, -1.0, slope=0.0, bias=math.log((share + 1e-6) / (1 - share + 1e-6)))
-    gap = F.abs(F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("clean") + 0.5) / clean)) / F.sqrt(
-        1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
-    strongest = counts.where("toxic >= 3 OR clean >= 50").orderBy(gap.desc(), "word").limit(MODEL_WORDS)
-    model = ToxicityModel(*log_odds([tuple(r) for r in strongest.collect()], toxic, clean))
+    frequent = counts.where("toxic >= 3 OR clean >= 50").orderBy("word")  # the sample bounds their number
+    model = ToxicityModel(*log_odds([tuple(r) for r in frequent.collect()], toxic, clean))
 
     def best(texts: list[str]) -> dict:
         found = [model.segments(t) for t in texts]
