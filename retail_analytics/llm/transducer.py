@@ -15,10 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from retail_analytics.llm.batches import Memo, map_texts, split_words
-from retail_analytics.llm.merging import merge_pairs
 
 
-SHORT = 40  # symbols up to which scanning all pairs beats a heap
 NEVER = 1 << 60
 
 
@@ -47,8 +45,8 @@ def sufficient_lookahead(merges: Iterable[tuple[tuple[str, ...], int]]) -> int:
     return longest
 
 
-def merge_short(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
-    """The tokens that ``merge_pairs`` leaves, found faster for the few symbols of most words."""
+def merge_all(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
+    """The tokens left once the pair of lowest rank has been merged until none has a rank."""
     rest = list(map(ranks.get, zip(symbols, symbols[1:]), repeat(NEVER)))
     while rest and (least := min(rest)) < NEVER:
         i = rest.index(least)
@@ -65,9 +63,13 @@ class Transducer:
     """Encodes and decodes as the ``tokenizers`` library does with the same file.
 
     Supports byte-pair models over byte-level symbols, with or without a
-    suffix at word ends. A word's symbols pass through a buffer of twice the
-    merge list's sufficient lookahead; tokens that end that far before the
-    buffer's end are final, so they leave it at once.
+    suffix at word ends. Tokens are those of a text exactly if each two
+    neighbours are those of their own text. So the tokens up to any symbol end
+    in one token that can follow those before it, and symbols are read one by
+    one, noting that token. A later token can only start among the last few
+    symbols, no more than the longest token has. What the tokens up to each
+    of these have in common is final and leaves the buffer, at the latest when
+    ``lookahead`` further symbols have been read.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -86,6 +88,8 @@ class Transducer:
         pairs = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         self.ranks = {pair: i for i, pair in reversed(list(enumerate(pairs)))}
         self.ids = model["vocab"]
+        self.longest = max(len(self._symbols(a + b)) for a, b in pairs)
+        self.follows = Memo(lambda pair: merge_all([s for t in pair for s in self._symbols(t)], self.ranks) == [t for t in pair if t])
         self.lookahead = sufficient_lookahead((self._symbols(a + b), len(self._symbols(a))) for a, b in pairs)
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.specials = re.compile(f"({'|'.join(map(re.escape, self.added)) or '(?!)'})")
@@ -137,24 +141,42 @@ class Transducer:
             return self.pieces[word[1:]]
         return b"".join([self.pieces[piece] for piece, _ in self.splitter.pre_tokenize_str(word)])
 
-    def stream(self, piece: str) -> Iterator[int]:
+    def stream(self, piece: Iterable[str]) -> Iterator[int]:
         """The ids of one piece of byte-level symbols, each as soon as it is final."""
-        size, last = 2 * self.lookahead, len(piece) - 1
-        if last < SHORT:
-            tokens = merge_short([*piece[:-1], piece[-1:] + self.end], self.ranks)
-            yield from [self.ids[token] for token in tokens if token in self.ids]
-            return
-        held: list[str] = []
-        for i, symbol in enumerate(piece):
-            held.append(symbol if i < last else symbol + self.end)
-            if len(held) < size and i < last:
-                continue
-            merged, _ = merge_pairs(held, self.ranks)
-            done = len(held) if i == last else len(held) - self.lookahead
-            ends = [j for j, token in enumerate(merged) if token is not None and j <= done]
-            stop = ends.pop() if i < last else len(held)
-            yield from (self.ids[merged[j]] for j in ends if merged[j] in self.ids)
-            held = held[stop:]
+        held, ends = "", [""]  # symbols not yet in a final token, and the last token up to each; before them, the last final one
+        symbols = iter(piece)
+        symbol = next(symbols, None)
+        while symbol is not None:
+            after = next(symbols, None)
+            held += symbol
+            suffix = self.end if after is None else ""
+            for size in range(1, len(held) + 1):
+                token = held[-size:] + suffix
+                if (size == 1 or token in self.ids) and self.follows[ends[-size], token]:
+                    ends.append(token)
+                    break
+            if len(held) >= 2 * self.longest and after is not None:
+                final = self._shared(ends)
+                yield from self._ids_up_to(final, ends)
+                held, ends = held[final:], ends[final:]
+            symbol = after
+        yield from self._ids_up_to(len(held), ends)
+
+    def _shared(self, ends: list[str]) -> int:
+        """Where the tokens end that all texts starting like this one have in common."""
+        places = set(range(len(ends) - self.longest, len(ends)))
+        while len(places) > 1:
+            last = max(places)
+            places.remove(last)
+            places.add(last - len(ends[last]))
+        return places.pop()
+
+    def _ids_up_to(self, place: int, ends: list[str]) -> list[int]:
+        found = []
+        while place:
+            found.append(ends[place])
+            place -= len(self._symbols(ends[place]))
+        return [self.ids[token] for token in reversed(found) if token in self.ids]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``: bytes are turned to text as they arrive, and one

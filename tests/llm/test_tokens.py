@@ -42,18 +42,32 @@ def test_transducer_equals_the_library(spark, name):
         assert row.decoded == known.decode(ids, skip_special_tokens=False)
 
 
-def test_stream_emits_final_tokens_only(monkeypatch):
-    """A short buffer gives the same tokens as the whole word at once."""
-    coder, known = transducer.Transducer(tokenizer("byte_bpe_50k.json")), library("byte_bpe_50k.json")
-    merges = [m for m in coder.ranks if len(m[0] + m[1]) <= 3][:300]
-    coder.ranks = {m: i for i, m in enumerate(merges)}
-    coder.lookahead = transducer.sufficient_lookahead((tuple(a + b), len(a)) for a, b in merges)
-    rng = np.random.default_rng(1)
-    word = "".join(rng.choice(list("thenrasio"), 20 * coder.lookahead))
-    short = list(coder.stream(word))
-    coder.lookahead = len(word)
-    assert short == list(coder.stream(word))
-    assert known.get_vocab_size() > 0
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_tokens_leave_the_stream_long_before_a_word_ends(name):
+    """With the whole vocabulary, and equal to merging each made-up word at once."""
+    coder, rng = transducer.Transducer(tokenizer(name)), random.Random(1)
+
+    def merged(word):
+        return [coder.ids[t] for t in transducer.merge_all([*word[:-1], word[-1] + coder.end], coder.ranks)]
+
+    for _ in range(2000):
+        word = "".join(rng.choices(rng.choice(["etaoin", "ab", "aeiouthsrn", "lo", "-=", "0123"]), k=rng.randint(1, 40)))
+        assert list(coder.stream(word)) == merged(word)
+    word, read, waited, ids = "".join(rng.choices("etaoinshr", k=3000)), 0, [], []
+
+    def symbols():
+        nonlocal read
+        for symbol in word:
+            read += 1
+            yield symbol
+
+    done = 0
+    for token in coder.stream(symbols()):
+        ids.append(token)
+        done += len(coder.tokens[token].removesuffix(coder.end or "\n"))
+        waited.append(read - done)
+    assert ids == merged(word)
+    assert max(waited) <= 3 * coder.longest < coder.lookahead
 
 
 def test_pack_round_trip():
