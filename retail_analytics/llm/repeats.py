@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 GRAM = 16  # bytes of the strings whose smallest hash represents a window
-BLOCK_BYTES = 4 << 20  # text of a block of documents
-# A hash found in more documents than this sends each window on its own, to a
-# task chosen by the window's content, so that no task gets all surroundings of
-# a very common passage. A task holds under 100 bytes for each document up to it.
-COMMON_DOCUMENTS = 1_000_000
+BLOCK_BYTES = 16 << 20  # text of a block of documents
+# Text whose suffixes a task sorts at once, which takes about 75 times its size in
+# memory. Of a hash with more text around it, each window is sent on its own, to a
+# task chosen by the window's content, so that no task gets all surroundings of a
+# very common passage.
+SORT_BYTES = 6 << 20
 NO_ID = np.iinfo(np.int64).max  # stands for a null id, which counts as the largest
 _ODD = np.random.default_rng(7).integers(1 << 62, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -170,6 +171,23 @@ def _codes(hashes: np.ndarray, tasks: int) -> np.ndarray:
     return (hashes >> np.uint64(32)) % np.uint64(tasks) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
 
 
+def _shared_text(text: bytes, length: int, tasks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of a text's windows, and how many bytes of it each would send."""
+    starts, hashes = _runs(text, length)
+    codes, places = np.unique(_codes(hashes, tasks), return_inverse=True)
+    widths = np.diff(np.r_[starts, max(len(text) - length + 1, 0)]) + length - 1
+    return codes, np.bincount(places, widths, len(codes))
+
+
+def portions(codes: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """The places of ``codes`` in portions of about ``SORT_BYTES`` by ``sizes``, equal codes together."""
+    order = np.argsort(codes, kind="stable")
+    starts = run_starts(codes[order])
+    of_code = np.add.reduceat(sizes[order].astype(np.int64), starts)
+    number = (np.cumsum(of_code) - of_code) // SORT_BYTES
+    return np.split(order, starts[run_starts(number)][1:])
+
+
 def widen_to_characters(text: np.ndarray, covered: np.ndarray) -> np.ndarray:
     """``covered`` with all bytes of each UTF-8 character of which it marks any."""
     begins = np.flatnonzero(np.r_[True, text[1:] & 0xC0 != 0x80])
@@ -196,23 +214,24 @@ def remove_repeats(documents: DataFrame, length: int = 50, keep: list | None = N
         text.cast("binary").alias("bytes"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(tasks)).cast("int").alias("block"))
 
     def send_hashes(key: tuple, block: pa.Table) -> pa.Table:
-        found = [np.unique(_codes(_runs(t, length)[1], tasks)) for t in block["bytes"].to_pylist()]
-        codes, counts = np.unique(np.concatenate(found), return_counts=True)
+        found, sizes = zip(*[_shared_text(t, length, tasks) for t in block["bytes"].to_pylist()])
+        codes, places, counts = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+        sizes = np.minimum(np.bincount(places, np.concatenate(sizes), len(codes)), 2 ** 32 - 1).astype(np.uint32)
         to = (codes >> np.uint64(32)).astype(np.int32)
         cuts = np.r_[run_starts(to), len(to)]
         parts = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
         return pa.table({"task": pa.array([to[p.start] for p in parts], pa.int32()),
                          "block": pa.array([key[0].as_py()] * len(parts), pa.int32()),
-                         "data": pa.array([pack(np.diff(codes[p].astype(np.uint32), prepend=np.uint32(0)), counts[p].astype(np.uint32))
+                         "data": pa.array([pack(np.diff(codes[p].astype(np.uint32), prepend=np.uint32(0)), counts[p].astype(np.uint32), sizes[p])
                                            for p in parts], pa.binary())})
 
     def answer_hashes(key: tuple, sent: pa.Table) -> pa.Table:
-        parts = [unpack(d, np.uint32, np.uint32) for d in sent["data"].to_pylist()]
-        codes = [np.cumsum(delta, dtype=np.uint32) for delta, _ in parts]
+        parts = [unpack(d, np.uint32, np.uint32, np.uint32) for d in sent["data"].to_pylist()]
+        codes = [np.cumsum(part[0], dtype=np.uint32) for part in parts]
         _, places = np.unique(np.concatenate(codes), return_inverse=True)
-        with_it = np.bincount(places, np.concatenate([counts for _, counts in parts]))[places]
+        with_it, around = (np.bincount(places, np.concatenate([part[k] for part in parts]))[places] for k in (1, 2))
         cuts = np.cumsum([len(c) for c in codes])[:-1]
-        chosen, common = np.split(with_it > 1, cuts), np.split(with_it > COMMON_DOCUMENTS, cuts)
+        chosen, common = np.split(with_it > 1, cuts), np.split(around > SORT_BYTES, cuts)
         base = np.uint64(key[0].as_py()) << np.uint64(32)
         return pa.table({"block": sent["block"].cast(pa.int32()),
                          "data": pa.array([pack(c[s] | base, m[s]) for c, s, m in zip(codes, chosen, common)], pa.binary())})
@@ -271,7 +290,11 @@ def remove_repeats(documents: DataFrame, length: int = 50, keep: list | None = N
             for part in parts:
                 body, ends = part[6].tobytes(), np.cumsum(part[5])
                 segments += [body[e - n:e] for e, n in zip(ends.tolist(), part[5].tolist())]
-            found = np.array(list(find_repeats(segments, ids, codes, length)), np.int64).reshape(-1, 3)
+            found = [np.empty((0, 3), np.int64)]
+            for some in portions(codes, np.concatenate([part[5] for part in parts])):
+                runs = np.array(list(find_repeats([segments[i] for i in some], ids[some], codes[some], length)), np.int64).reshape(-1, 3)
+                found.append(np.column_stack([some[runs[:, 0]], runs[:, 1:]]))
+            found = np.concatenate(found)
             to = blocks_of[found[:, 0]]
             order = np.argsort(to, kind="stable")
             for chosen in np.split(order, run_starts(to[order])[1:]) if len(order) else []:

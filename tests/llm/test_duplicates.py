@@ -104,11 +104,12 @@ def slow_removal(rows, length):
     return sorted(out)
 
 
-@pytest.mark.parametrize("common", [1_000_000, 1])
-def test_repeats_equal_brute_force(spark, monkeypatch, common):
-    monkeypatch.setattr(repeats, "COMMON_DOCUMENTS", common)
+@pytest.mark.parametrize("most", [6 << 20, 3000, 1])
+def test_repeats_equal_brute_force(spark, monkeypatch, most):
+    """Also where few bytes may be sorted at once, so that common passages are sent window by window."""
+    monkeypatch.setattr(repeats, "SORT_BYTES", most)
     monkeypatch.setattr(repeats, "BLOCK_BYTES", 4000)
-    rng = random.Random(common)
+    rng = random.Random(most)
     letters = lambda n: "".join(rng.choices("abcdé ", k=n))
     shared = [letters(n) for n in (30, 49, 50, 51, 90, 400)]
     texts = ["".join(rng.choice([letters(rng.randint(0, 80)), rng.choice(shared)]) for _ in range(rng.randint(0, 8))) for _ in range(80)]
@@ -119,6 +120,17 @@ def test_repeats_equal_brute_force(spark, monkeypatch, common):
     assert got == slow_removal([(i, (t or "").encode()) for i, t in zip(ids, texts)], 50)
 
 
+def test_no_more_text_is_sorted_at_once_than_allowed(spark, monkeypatch):
+    """One passage in many surroundings: in portions, or window by window once it is too much for one sort."""
+    rng = np.random.default_rng(3)
+    codes, sizes = rng.integers(40, size=500).astype(np.uint64), rng.integers(50, 200, size=500)
+    monkeypatch.setattr(repeats, "SORT_BYTES", 5000)
+    found = repeats.portions(codes, sizes)
+    assert sorted(np.concatenate(found).tolist()) == list(range(500))
+    assert len({(int(c), k) for k, part in enumerate(found) for c in codes[part]}) == len(set(codes.tolist()))
+    assert max(sizes[part].sum() for part in found) < 5000 + max(sizes[codes == c].sum() for c in range(40))
+
+
 def test_cut_passages_leave_whole_characters(spark):
     passage = "".join(chr(97 + i * i % 23) for i in range(70))
     # Made up for the test: a text that holds a replacement character, and characters that share their first byte.
