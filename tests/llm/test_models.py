@@ -125,6 +125,7 @@ def test_search_leaves_out_vectors_of_odd_length_alone(spark):
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_search, "BLOCK_ROWS", 8)
     monkeypatch.setattr(top_search, "GROUP_ROWS", 64)
+    monkeypatch.setattr(top_search, "MOST_GROUPS", 3)
     rng = np.random.default_rng(10)
     rows = [(i, [float(x) for x in p]) for i, p in enumerate(rng.integers(-3, 4, (400, 5)) / 100)]
     odd = [None, [float("nan")] * 5, [None] * 5]
@@ -138,3 +139,14 @@ def test_search_equals_brute_force(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == expected
     assert top_search.search_top(table.where("vec_id < 3"), F.col("vec_id") == 0).count() == 2
     assert top_search.search_top(table.where("false"), F.lit(True)).count() == 0
+
+
+def test_search_answers_a_repeated_id_once_and_bears_large_values(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [0.5, 0.0]), (1, [0.5, 0.0]), (2, [0.0, 2.0]), (3, [0.25, 0.25]), (4, [1e12, -1e12])]
+    found = top_search.search_top(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id").isin(0, 4), k=3)
+    assert "CartesianProduct" not in found._jdf.queryExecution().toString()
+    best = sorted(map(tuple, found.collect()))
+    assert best[:3] == [(0, 1, 4, 256 * 256 * 10 ** 12), (0, 2, 2, 256 * 512), (0, 3, 1, 256 * 128)]
+    assert [r[:3] for r in best[3:]] == [(4, 1, 0), (4, 2, 1), (4, 3, 3)]
+    huge = spark.createDataFrame([(0, [1e200]), (1, [1e200])], "vec_id long, embedding array<double>")
+    assert top_search.search_top(huge, F.lit(True)).where("score > 9e18").count() == 2
