@@ -27,8 +27,10 @@ from retail_analytics.operators import lines as L
 from retail_analytics.operators import products as P
 from retail_analytics.operators import quality as Q
 from retail_analytics.operators import ranks as RK
+from retail_analytics.operators import recommend as RC
 from retail_analytics.operators import retention as RT
 from retail_analytics.operators import sales as S
+from retail_analytics.operators import value as V
 from retail_analytics.schemas import RAW_TABLES
 from retail_analytics.sources import load_tables, read_table
 
@@ -42,6 +44,7 @@ PERIOD = (dt.date(2020, 1, 1), dt.date(2020, 12, 31))
 HISTORY_START = dt.date(2016, 4, 1)
 LAST_FULL_MONTH = dt.date(2021, 1, 1)
 CHURN_SCORE_MONTH = dt.date(2020, 12, 1)
+VALUE_MONTH = dt.date(2020, 7, 1)
 BACKTEST_MONTH = dt.date(2020, 8, 1)
 
 # Output columns of each report, with their types.
@@ -663,3 +666,20 @@ def profit_last_known_rate(spark: SparkSession, location: str) -> DataFrame:
     order_lines, rates = _read(spark, location, "order_lines", "fx_rates")
     last_day = order_lines.agg(F.max("order_date")).first()[0]
     return conform(CUR.profit_last_known_rate(priced(spark, location), rates, last_day), LAST_RATE_COLUMNS)
+
+
+RECOMMENDATION_COLUMNS = "customer_id bigint, product_rank int, product_id bigint, score double"
+
+
+def product_recommendations(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
+    """Ten products for each customer that they haven't bought, but buyers of the same products have."""
+    return conform(RC.recommend_products(priced(spark, location), k), RECOMMENDATION_COLUMNS)
+
+
+VALUE_COLUMNS = "customer_id bigint, expected_revenue double"
+
+
+def customer_value_forecast(spark: SparkSession, location: str, as_of_month: dt.date = VALUE_MONTH) -> DataFrame:
+    """The revenue that each customer is expected to bring in the six months after ``as_of_month``."""
+    products, customers = _read(spark, location, "products", "customers")
+    return conform(V.customer_value(current_lines(spark, location), products, customers, as_of_month), VALUE_COLUMNS)
