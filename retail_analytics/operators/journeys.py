@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_analytics.functions import bounded_broadcast
 from retail_analytics.session import materialize
 
 
@@ -22,36 +23,39 @@ def purchase_sequences(sales: DataFrame, min_share: float) -> DataFrame:
     earliest day on which it can be complete is kept, since any later step that
     follows another way also follows that one; the day and a table of what each
     buyer bought next after each of their days give the next step by an equality
-    join. A sequence is followed up only while it is common enough.
+    join. A sequence is only tried if it is common enough without its first step
+    and without its last.
     """
     bought = materialize(sales.select("customer_id", "subcategory", "order_date").distinct())
     total = bought.select("customer_id").distinct().count()
     least = max(1, math.ceil(Fraction(str(min_share)) * total))
 
-    def common(reached: DataFrame) -> DataFrame:
-        counts = reached.groupBy("sequence", "num_steps", "num_before").agg(F.count(F.lit(1)).alias("num_customers"))
-        return materialize(counts.where(F.col("num_customers") >= least))
+    def common(reached: DataFrame, tried: DataFrame) -> DataFrame:
+        counts = reached.groupBy("id").agg(F.count(F.lit(1)).alias("num_customers")).where(F.col("num_customers") >= least)
+        return materialize(tried.select("id", "steps", "num_before").join(counts, "id"))
 
-    first = bought.groupBy("customer_id", "subcategory").agg(F.min("order_date").alias("day"))
-    reached = first.select("customer_id", "day", F.col("subcategory").alias("sequence"), F.lit(1).alias("num_steps"),
-                           F.lit(total).cast("bigint").alias("num_before"))
-    frequent = common(reached)
-    kinds = first.join(frequent.select(F.col("sequence").alias("subcategory")), "subcategory", "left_semi").select("customer_id", "subcategory")
+    reached = materialize(bought.groupBy("customer_id", "subcategory").agg(F.min("order_date").alias("day"))
+                          .select("customer_id", "day", "subcategory", F.xxhash64(F.array("subcategory")).alias("id")))
+    single = reached.select("id", F.array("subcategory").alias("steps"), F.lit(total).cast("bigint").alias("num_before")).distinct()
+    found = frequent = common(reached, single)
+    kinds = reached.join(frequent, "id", "left_semi").select("customer_id", "subcategory")
     days = bought.select("customer_id", "order_date").distinct().join(kinds, "customer_id")
     later = Window.partitionBy("customer_id", "subcategory").orderBy("order_date").rowsBetween(1, Window.unboundedFollowing)
     marked = days.join(bought.withColumn("bought", F.col("order_date")), ["customer_id", "subcategory", "order_date"], "left")
-    steps = materialize(marked.select("customer_id", F.col("order_date").alias("day"), "subcategory", F.min("bought").over(later).alias("next_day"))
-                        .where("next_day IS NOT NULL"))
-    found = frequent
+    following = materialize(marked.select("customer_id", F.col("order_date").alias("day"), "subcategory", F.min("bought").over(later).alias("next_day"))
+                            .where("next_day IS NOT NULL"))
     while frequent.head(1):
-        known = frequent.select("sequence", F.col("num_customers").alias("num_so_far"))
-        reached = materialize(reached.join(known, "sequence").join(steps, ["customer_id", "day"]).select(
-            "customer_id", F.col("next_day").alias("day"), F.concat_ws(" > ", "sequence", "subcategory").alias("sequence"),
-            (F.col("num_steps") + 1).alias("num_steps"), F.col("num_so_far").alias("num_before")))
-        frequent = common(reached)
+        firsts = frequent.select(F.col("id").alias("before"), "steps", F.col("num_customers").alias("num_before"), F.expr("slice(steps, 2, size(steps))").alias("shared"))
+        lasts = frequent.select(F.expr("slice(steps, 1, size(steps) - 1)").alias("shared"), F.element_at("steps", -1).alias("subcategory"))
+        steps = F.concat("steps", F.array("subcategory"))
+        tried = materialize(firsts.join(lasts, "shared").select("before", "subcategory", "num_before", steps.alias("steps"), F.xxhash64(steps).alias("id")))
+        asked = bounded_broadcast(tried.select("before", "subcategory", F.col("id").alias("after")), by_rows=True)
+        reached = materialize(reached.select("customer_id", "day", F.col("id").alias("before")).join(asked, "before")
+                              .join(following, ["customer_id", "day", "subcategory"]).select("customer_id", F.col("next_day").alias("day"), F.col("after").alias("id")))
+        frequent = common(reached, tried)
         found = found.union(frequent)
-    return found.select("sequence", "num_steps", "num_customers", (F.col("num_customers") / total).alias("support"),
-                        (F.col("num_customers") / F.col("num_before")).alias("continuation"))
+    return found.select(F.array_join("steps", " > ").alias("sequence"), F.size("steps").alias("num_steps"), "num_customers",
+                        (F.col("num_customers") / total).alias("support"), (F.col("num_customers") / F.col("num_before")).alias("continuation"))
 
 
 def time_to_next_purchase(lines: DataFrame) -> DataFrame:
