@@ -51,6 +51,24 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+# Folders that ``materialize`` has made in this process and not yet removed.
+_written: list[str] = []
+
+
+def remove_copies(spark: SparkSession) -> int:
+    """Delete the copies that ``materialize`` has written in this process; returns their number.
+
+    Call it once the results that were built on them have been written or
+    collected: frames that still read a copy fail afterwards.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    count = len(_written)
+    while _written:
+        path = jvm.org.apache.hadoop.fs.Path(_written.pop())
+        path.getFileSystem(conf).delete(path, True)
+    return count
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` by writing it as a Parquet table under the
     session's shared checkpoint folder and reading it back.
@@ -58,7 +76,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Later uses read the written files, so the rows are computed once and
     stay fixed even if executors are lost. (An eager RDD checkpoint would
     compute them twice: once to count and once to write.) The files live in
-    the checkpoint folder, which the cluster treats as scratch.
+    the checkpoint folder until ``remove_copies`` deletes them.
 
     Without a shared checkpoint folder the frame is returned unchanged and is
     recomputed by each action; every caller builds deterministic plans, so the
@@ -69,5 +87,6 @@ def materialize(df: DataFrame) -> DataFrame:
     if not base:
         return df
     path = f"{base.rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    _written.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

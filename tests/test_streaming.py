@@ -57,6 +57,18 @@ def test_first_purchases_and_overview(spark, small_location):
     assert same(overview, reports.sales_overview(spark, small_location))
 
 
+def test_line_table_and_active_customers_over_a_restart(spark, small_location):
+    src, roots = tempfile.mkdtemp(prefix="run-"), [tempfile.mkdtemp(prefix="run-") for _ in range(2)]
+    _split_exports(spark, small_location, src)
+    source = f"{src}/incoming"
+    for part in ("part1", "part2"):
+        spark.read.parquet(f"{src}/{part}").write.mode("append").parquet(source)
+        lines = live.stream_upsert_order_lines(spark, small_location, roots[0], source=source)
+        active = live.stream_monthly_active_customers(spark, small_location, roots[1], source=source)
+    assert same(lines, conform(reports.current_lines(spark, small_location), reports.LINE_COLUMNS))
+    assert same(active, reports.monthly_active_customers(spark, small_location))
+
+
 def test_validation_routes_rule_breakers(spark, small_location):
     quarantine = live.stream_validate_order_lines(spark, small_location, tempfile.mkdtemp(prefix="run-"))
     assert quarantine.where("reason IS NULL").count() == 0
