@@ -89,10 +89,14 @@ def _seasonal_forecast(months: DataFrame, start: int, horizon: int) -> DataFrame
     by_month = Window.orderBy("n")  # one row a month
     year_before = by_month.rangeBetween(-12, -1)
     ratio = F.when(F.count("total").over(year_before) == 12, F.try_divide("total", F.avg("total").over(year_before)))
-    season = F.coalesce(F.avg("ratio").over(Window.partitionBy(F.col("n") % 12)), F.lit(1.0))
-    totals = (totals.withColumn("ratio", ratio).withColumn("season", season)
+    same_month = Window.partitionBy(F.col("n") % 12)
+    season = F.coalesce(F.avg("ratio").over(same_month), F.lit(1.0))
+    # The index that a past month is forecast with leaves out its own ratio, which was not known then.
+    others = F.count("ratio").over(same_month) - F.col("ratio").isNotNull().cast("int")
+    before = F.coalesce(F.try_divide(F.sum("ratio").over(same_month) - F.coalesce("ratio", F.lit(0.0)), others), F.lit(1.0))
+    totals = (totals.withColumn("ratio", ratio).withColumn("season", season).withColumn("season_before", before)
               .withColumn("level", F.try_divide("total", "season")))
-    expected = [F.struct(F.lit(h).alias("h"), (F.col("season") * F.avg("level").over(by_month.rangeBetween(-h - 2, -h))).alias("total"))
+    expected = [F.struct(F.lit(h).alias("h"), (F.col("season_before") * F.avg("level").over(by_month.rangeBetween(-h - 2, -h))).alias("total"))
                 for h in range(1, horizon + 1)]
     totals = totals.select("n", F.array(*expected).alias("expected")).select("n", F.inline("expected"))
 
