@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 GRAM = 16  # bytes of the strings whose smallest hash represents a window
-BLOCK_BYTES = 16 << 20  # text of a block of documents
-# Text whose suffixes a task sorts at once, which takes about 75 times its size in
-# memory. Of a hash with more text around it, each window is sent on its own, to a
+BLOCK_BYTES = 8 << 20  # text of a block of documents
+# Text whose suffixes a task sorts at once, which takes about 75 times its size in memory.
+SORT_BYTES = 2 << 20
+# Of a hash with more text around it than this, each window is sent on its own, to a
 # task chosen by the window's content, so that no task gets all surroundings of a
 # very common passage.
-SORT_BYTES = 6 << 20
+COMMON_BYTES = 6 << 20
 NO_ID = np.iinfo(np.int64).max  # stands for a null id, which counts as the largest
 _ODD = np.random.default_rng(7).integers(1 << 62, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -231,7 +232,7 @@ def remove_repeats(documents: DataFrame, length: int = 50, keep: list | None = N
         _, places = np.unique(np.concatenate(codes), return_inverse=True)
         with_it, around = (np.bincount(places, np.concatenate([part[k] for part in parts]))[places] for k in (1, 2))
         cuts = np.cumsum([len(c) for c in codes])[:-1]
-        chosen, common = np.split(with_it > 1, cuts), np.split(around > SORT_BYTES, cuts)
+        chosen, common = np.split(with_it > 1, cuts), np.split(around > COMMON_BYTES, cuts)
         base = np.uint64(key[0].as_py()) << np.uint64(32)
         return pa.table({"block": sent["block"].cast(pa.int32()),
                          "data": pa.array([pack(c[s] | base, m[s]) for c, s, m in zip(codes, chosen, common)], pa.binary())})

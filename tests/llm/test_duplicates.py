@@ -108,6 +108,7 @@ def slow_removal(rows, length):
 def test_repeats_equal_brute_force(spark, monkeypatch, most):
     """Also where few bytes may be sorted at once, so that common passages are sent window by window."""
     monkeypatch.setattr(repeats, "SORT_BYTES", most)
+    monkeypatch.setattr(repeats, "COMMON_BYTES", most)
     monkeypatch.setattr(repeats, "BLOCK_BYTES", 4000)
     rng = random.Random(most)
     letters = lambda n: "".join(rng.choices("abcdé ", k=n))
