@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from retail_analytics.functions import age_group, bounded_broadcast, completed_years
 from retail_analytics.functions.dates import as_date
 from retail_analytics.functions.positions import global_positions
+from retail_analytics.session import materialize
 
 
 def customer_demographics(customers: DataFrame, as_of) -> DataFrame:
@@ -100,5 +101,6 @@ def customer_lifetime_summary(lines: DataFrame, products: DataFrame, customers:
                    F.lit(0)).alias("total_revenue"),
         F.coalesce(F.sum(F.when(has_product, (F.col("unit_price_usd") - F.col("unit_cost_usd"))
                                 * F.col("quantity"))), F.lit(0)).alias("total_profit"))
-    joined = per_customer.join(customers.select("customer_id", "name", "country"), "customer_id")
+    # One row a customer, from which positions are computed and to which they are joined.
+    joined = materialize(per_customer.join(customers.select("customer_id", "name", "country"), "customer_id"))
     return global_positions(joined, ["total_revenue", "customer_id"], "spend_rank")

@@ -32,6 +32,7 @@ from retail_analytics.operators import retention as RT
 from retail_analytics.operators import sales as S
 from retail_analytics.operators import value as V
 from retail_analytics.schemas import RAW_TABLES
+from retail_analytics.session import materialize
 from retail_analytics.sources import load_tables, read_table
 
 # Defaults of the retail analyses: the churn reports' as-of month, the
@@ -457,8 +458,8 @@ def segment_spend_tiers(spark: SparkSession, location: str, as_of_month=AS_OF_MO
     """Segments crossed with lifetime spend tiers cut at the 1st and 99th
     spend percentiles (computed first; two values reach the driver)."""
     segments, sales = _segments(spark, location, as_of_month)
-    bounds = C.spend_percentiles(sales).first()
-    lifetime = C.customer_revenue(sales)
+    lifetime = materialize(C.customer_revenue(sales))  # one row a customer, used twice
+    bounds = C.spend_percentiles(lifetime.withColumnRenamed("total_revenue", "revenue")).first()
     return conform(RT.segment_spend_tiers(segments, lifetime, bounds["q1"], bounds["q3"]), SPEND_TIER_COLUMNS)
 
 
