@@ -97,7 +97,9 @@ def near_prints(prints: DataFrame, distance: int) -> DataFrame:
     masks = block_masks(distance)
     keys = F.explode(F.array(*[F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(_signed(m))).alias("shared"))
                                for i, m in enumerate(masks)]))
-    blocks = (prints.select("fingerprint", keys.alias("block")).groupBy("block")
+    # Few bytes that become many rows: spread over as many tasks as the rows will need.
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = (prints.repartition(parts, "fingerprint").select("fingerprint", keys.alias("block")).groupBy("block")
               .agg(F.collect_list("fingerprint").alias("prints")).where(F.size("prints") > 1)
               .select(F.col("block.mask").alias("mask"), "prints"))
 
