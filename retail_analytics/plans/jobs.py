@@ -168,8 +168,10 @@ def merge_lines(spark: SparkSession, batch: DataFrame, table: str) -> list[dt.da
     record = f"{table}_months.json"
     months = {dt.date.fromisoformat(m) if m else None for m in read_progress(spark, record).get("months", [])}
     stored = spark.read.schema(incoming.schema).parquet(table) if path_exists(spark, table) else incoming.limit(0)
-    # One pass over the stored keys finds the rows that the batch meets.
-    met = materialize(stored.select(*LINE_KEY, F.col("ingested_at").alias("_at"), F.col("ymd").alias("_month"))
+    # One pass over the stored keys finds the rows that the batch meets. Order numbers grow with
+    # time, so their range lets the scan skip the files of all earlier orders.
+    first, last = incoming.agg(F.min("order_id"), F.max("order_id")).first()
+    met = materialize(stored.where(F.col("order_id").between(first, last)).select(*LINE_KEY, F.col("ingested_at").alias("_at"), F.col("ymd").alias("_month"))
                       .join(incoming.select(*LINE_KEY), LINE_KEY))
     latest = met.groupBy(*LINE_KEY).agg(F.max("_at").alias("_at"))
     winners = materialize(incoming.join(latest, LINE_KEY, "left").where("_at IS NULL OR ingested_at >= _at").drop("_at"))
