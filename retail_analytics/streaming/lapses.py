@@ -70,15 +70,15 @@ def stream_lapsed_customers(spark: SparkSession, location: str, target: str | No
                        f"{root}/customer_days", touched)
         days = _order_days(spark, root)
         new = days.where(J.in_months(touched))
-        last_day = max(filter(None, [days.agg(F.max("order_date")).first()[0], before and dt.date.fromisoformat(before)]))
+        last_day = max(days.agg(F.max("order_date")).first()[0] or dt.date.min, dt.date.fromisoformat(before or dt.date.min.isoformat()))
         J.write_progress(spark, clock, {"batch_id": batch_id, "before": before, "last_day": last_day.isoformat()})
 
         changed = old.exceptAll(new).union(new.exceptAll(old)).select("customer_id").distinct()
         # What a batch changed before it stopped halfway can't be told any more: look at everyone.
         of_changed = days if again else days.join(changed, "customer_id", "left_semi")
         # Other customers can only have lapsed since the day before this batch: later months tell.
-        since = F.add_months(F.trunc(F.lit(before or dt.date.min.isoformat()).cast("date"), "month"), -months - 1 if before else 0)
-        of_others = days.where(F.col("ymd") >= since).join(changed, "customer_id", "left_anti")
+        since = F.add_months(F.trunc(F.lit(before).cast("date"), "month"), -months - 1)
+        of_others = days.where(F.coalesce(F.col("ymd") >= since, F.lit(before is None))).join(changed, "customer_id", "left_anti")
         lapses = find_lapses(of_changed if again else of_changed.union(of_others), last_day, months).select("customer_id", "last_order_date", "lapse_date")
         if path_exists(spark, alerts):
             given = spark.read.schema(ALERT_SCHEMA).parquet(alerts).where(F.col("batch_id") != batch_id)
