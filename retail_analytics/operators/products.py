@@ -7,16 +7,6 @@ from pyspark.sql import functions as F
 
 from retail_analytics.functions import bounded_broadcast
 
-# Subcategories handled in one pass of the pair counters; more are handled
-# in further passes of the same width, so the plan width stays bounded.
-PAIR_COLUMNS_PER_PASS = 64
-
-
-def _subcategory_list(products: DataFrame) -> list[str]:
-    """The distinct subcategories of the product dimension, sorted."""
-    rows = products.select("subcategory").where("subcategory IS NOT NULL").distinct().collect()
-    return sorted(r[0] for r in rows)
-
 
 def _rank_pairs(counts: DataFrame) -> DataFrame:
     # One row per subcategory pair: a global window over a table bounded by
@@ -25,51 +15,23 @@ def _rank_pairs(counts: DataFrame) -> DataFrame:
     return counts.withColumn("rank_pair", F.rank().over(w))
 
 
-def _pair_counts(rows: DataFrame, order_col: str, weight: str, left_key: str,
-                 subcategories: list[str], left_name: str, right_name: str) -> DataFrame:
-    """Count weighted pairs (a, b) of rows of one order with ``b`` before ``a``.
-
-    ``rows`` has one row per (order_id, ``order_col``) with its subcategory
-    and a weight. For each row a running window sums the weights of earlier
-    rows of the order, one sum per subcategory; the pair count of
-    (sub(a), s) is then the sum over rows a of weight(a) times that running
-    sum. Nothing is emitted per pair of rows, so an order with very many
-    lines costs linear, not quadratic, work.
-    """
-    w = Window.partitionBy("order_id").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    results = []
-    # Without any subcategory, one pass over a name that no row has gives the empty result.
-    subcategories = subcategories or [""]
-    for start in range(0, len(subcategories), PAIR_COLUMNS_PER_PASS):
-        chunk = subcategories[start:start + PAIR_COLUMNS_PER_PASS]
-        running = {f"_r{i}": F.coalesce(F.sum(F.when(F.col("subcategory") == F.lit(s), F.col(weight))).over(w),
-                                        F.lit(0))
-                   for i, s in enumerate(chunk)}
-        with_running = rows.withColumns(running)
-        sums = with_running.groupBy(F.col(left_key).alias("_left")).agg(
-            *[F.sum(F.col(weight) * F.col(f"_r{i}")).alias(f"_n{i}") for i in range(len(chunk))])
-        pairs = sums.select("_left", F.inline(F.array(*[
-            F.struct(F.lit(s).alias("_right"), F.col(f"_n{i}").alias("_n")) for i, s in enumerate(chunk)])))
-        results.append(pairs.where(F.col("_n") > 0))
-    out = results[0]
-    for extra in results[1:]:
-        out = out.unionByName(extra)
-    return out.select(F.col("_left").alias(left_name), F.col("_right").alias(right_name),
-                      F.col("_n").cast("bigint").alias("num_appearances_together"))
-
-
-def subcategory_pairs_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
+def subcategory_pairs_lines(sales: DataFrame) -> DataFrame:
     """Ordered subcategory pairs counted over pairs of lines of one order.
 
     Two lines a and b of an order with ``a.product_id > b.product_id`` give
     the pair (sub(a), sub(b)); lines with the same product give none. The
     same subcategory may be on both sides and (X, Y) differs from (Y, X).
-    Lines are first collapsed to one weighted row per (order, product).
+
+    Lines are first collapsed to one weighted row per (order, product), and an
+    order to the list of these. Each product then meets those before it, so an
+    order gives as many pairs as its distinct products do, however many lines it has.
     """
-    per_product = sales.groupBy("order_id", "product_id", "subcategory").agg(F.count(F.lit(1)).alias("_c"))
-    counts = _pair_counts(per_product, "product_id", "_c", "subcategory", _subcategory_list(products),
-                          "subcategory_1", "subcategory_2")
-    return _rank_pairs(counts)
+    products = sales.groupBy("order_id", "product_id", "subcategory").agg(F.count(F.lit(1)).alias("lines"))
+    held = products.groupBy("order_id").agg(F.array_sort(F.collect_list(F.struct("product_id", "subcategory", "lines"))).alias("held"))
+    pairs = held.where(F.size("held") > 1).select("held", F.posexplode("held").alias("place", "a")).select(
+        "a", F.explode(F.expr("slice(held, 1, place)")).alias("b"))
+    return _rank_pairs(pairs.groupBy(F.col("a.subcategory").alias("subcategory_1"), F.col("b.subcategory").alias("subcategory_2")).agg(
+        F.sum(F.col("a.lines") * F.col("b.lines")).alias("num_appearances_together")))
 
 
 def subcategory_pairs_orders(sales: DataFrame) -> DataFrame:

@@ -324,7 +324,7 @@ def profit_report_job(spark: SparkSession, location: str, target: str | None = N
     outputs = {
         "cumulative_profit_growth": conform(S.cumulative_profit_growth(sales), R.GROWTH_COLUMNS),
         "high_growth_months": conform(S.high_growth_months(sales), R.GROWTH_COLUMNS),
-        "subcategory_pairs_lines": conform(P.subcategory_pairs_lines(sales, t["products"]), R.PAIRS_COLUMNS),
+        "subcategory_pairs_lines": conform(P.subcategory_pairs_lines(sales), R.PAIRS_COLUMNS),
         "subcategory_pairs_orders": conform(P.subcategory_pairs_orders(sales), R.PAIRS_COLUMNS),
         "top_products_by_country": conform(P.top_products_by_country(sales, t["customers"], t["products"]),
                                            R.TOP_PRODUCTS_COLUMNS),

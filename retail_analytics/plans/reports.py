@@ -252,8 +252,7 @@ SAMPLE_SEED = 20_210_201
 
 def subcategory_pairs_lines(spark: SparkSession, location: str) -> DataFrame:
     """Ordered subcategory pairs over pairs of lines of one order, ranked."""
-    products = read_table(spark, location, "products")
-    return conform(P.subcategory_pairs_lines(priced(spark, location), products), PAIRS_COLUMNS)
+    return conform(P.subcategory_pairs_lines(priced(spark, location)), PAIRS_COLUMNS)
 
 
 def subcategory_pairs_orders(spark: SparkSession, location: str) -> DataFrame:

@@ -57,7 +57,7 @@ def test_cumulative_growth_and_threshold(t):
 
 
 def test_subcategory_pairs(t):
-    lines_pairs = rows(P.subcategory_pairs_lines(t["sales"], t["products"]),
+    lines_pairs = rows(P.subcategory_pairs_lines(t["sales"]),
                        "subcategory_1", "subcategory_2", "num_appearances_together", "rank_pair")
     assert lines_pairs == [("Desktops", "Desktops", 1, 2), ("Desktops", "Movie DVD", 1, 2),
                            ("Movie DVD", "Desktops", 2, 1)]
