@@ -108,14 +108,14 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = FIT_DOCUMENTS) ->
     """Fit a model to the ``documents`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
     It learns from at most ``sample`` labels, those with the least hash of
-    their id, and from one text of each. A word counts once per text, in the
+    their id. A word counts once per text, in the
     cluster; of the words that occur in at least 3 toxic or 50 clean texts, all
     that differ significantly form the model. Without both kinds of label every
     text scores as the share of toxic ones.
     """
     chosen = (labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    rows = materialize(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
+    rows = materialize(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
@@ -140,7 +140,9 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = FIT_DOCUMENTS) ->
         return {"n": pa.array([n for n, _ in found], pa.int64()),
                 "best": pa.array([max((s[2] for s in segs), default=0.0) for _, segs in found], pa.float64())}
 
-    seen = map_texts(rows, best, "n bigint, best double", keep=["toxic"]).toPandas()
+    scored = map_texts(rows, best, "n bigint, best double", keep=["doc_id", "toxic"])
+    # One row a label, also where several documents have its id.
+    seen = scored.groupBy("doc_id", "toxic").agg(F.max(F.struct("best", "n")).alias("s")).select("toxic", "s.best", "s.n").toPandas()
     return calibrate(model, seen["n"].to_numpy(float), seen["best"].to_numpy(float), seen["toxic"].to_numpy(float))
 
 
