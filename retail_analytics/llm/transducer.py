@@ -18,6 +18,7 @@ from retail_analytics.llm.batches import Memo, map_texts, split_words
 
 
 NEVER = 1 << 60
+REMEMBERED = 250_000  # words, pieces and pairs of tokens that a worker remembers each
 
 
 def sufficient_lookahead(merges: Iterable[tuple[tuple[str, ...], int]]) -> int:
@@ -89,14 +90,14 @@ class Transducer:
         self.ranks = {pair: i for i, pair in reversed(list(enumerate(pairs)))}
         self.ids = model["vocab"]
         self.longest = max(len(self._symbols(a + b)) for a, b in pairs)
-        self.follows = Memo(lambda pair: merge_all([s for t in pair for s in self._symbols(t)], self.ranks) == [t for t in pair if t])
+        self.follows = Memo(lambda pair: merge_all([s for t in pair for s in self._symbols(t)], self.ranks) == [t for t in pair if t], REMEMBERED)
         self.lookahead = sufficient_lookahead((self._symbols(a + b), len(self._symbols(a))) for a, b in pairs)
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.specials = re.compile(f"({'|'.join(map(re.escape, self.added)) or '(?!)'})")
         self.tokens = {i: t for t, i in chain(self.ids.items(), self.added.items())}
         self.byte_level = spec.get("decoder") is not None
-        self.words = Memo(lambda word: self._word(" " + word))
-        self.pieces = Memo(lambda piece: array("i", self.stream(piece)).tobytes())
+        self.words = Memo(lambda word: self._word(" " + word), REMEMBERED)
+        self.pieces = Memo(lambda piece: array("i", self.stream(piece)).tobytes(), REMEMBERED)
         # Marks that a word's last letter is always parted from.
         self.marks = [m for m in ".," if [p for p, _ in self.splitter.pre_tokenize_str("é" + m)][1:] == [m]]
         # Whether a word of plain letters is one piece, without the space before it.
