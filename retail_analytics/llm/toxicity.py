@@ -18,6 +18,7 @@ from retail_analytics.session import materialize
 
 # Most labelled documents that a model is fitted on, and most words it holds.
 FIT_DOCUMENTS = 20_000
+COUNTED_WORDS = 50_000  # different words that a task counts before it passes them on
 PRIOR_SHARE = 0.1  # weight of the Dirichlet prior, as a share of the words counted
 LEAST_Z = 2.5  # standard errors by which a word's log-odds must differ from 0
 LEAST_ODDS = 1.0  # and the difference itself: smaller ones follow topic or language
@@ -108,10 +109,10 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = FIT_DOCUMENTS) ->
     """Fit a model to the ``documents`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
     It learns from at most ``sample`` labels, those with the least hash of
-    their id. A word counts once per text, in the
-    cluster; of the words that occur in at least 3 toxic or 50 clean texts, all
-    that differ significantly form the model. Without both kinds of label every
-    text scores as the share of toxic ones.
+    their id. A word counts once per text, in the cluster; of the words that
+    occur in at least 3 toxic or 50 clean texts, all that differ significantly
+    form the model. Without both kinds of label every text scores as the share of
+    toxic ones.
     """
     chosen = (labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
@@ -119,12 +120,19 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = FIT_DOCUMENTS) ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
+
+        def part() -> pa.RecordBatch:
+            words = list(seen[0] | seen[1])
+            return pa.record_batch({"word": pa.array(words, pa.string()), "toxic": pa.array([seen[1][w] for w in words], pa.int64()),
+                                    "clean": pa.array([seen[0][w] for w in words], pa.int64())})
+
         for batch in batches:
             for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
                 seen[int(toxic)].update(set(words_of(text or "")))
-        words = list(seen[0] | seen[1])
-        yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array([seen[1][w] for w in words], pa.int64()),
-                                          pa.array([seen[0][w] for w in words], pa.int64())], names=["word", "toxic", "clean"])
+                if len(seen[0]) > COUNTED_WORDS:
+                    yield part()
+                    seen = {0: Counter(), 1: Counter()}
+        yield part()
 
     counts = materialize(rows.select("text", "toxic").mapInArrow(count, "word string, toxic bigint, clean bigint")
                          .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
