@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from retail_analytics.functions.positions import global_positions
 from retail_analytics.llm.batches import slices
 
-NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # what separates words once A-Z are in lower case
+NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # what separates words
 SCALE = 1000  # gains, weights and scores are whole thousandths
 LONG_WORD = 32  # bytes of a word above which its checksum is taken on its own
 # What one more byte does to a CRC-32, by the lowest byte of its inverted state.
@@ -56,11 +56,12 @@ def checksums(words: pa.LargeBinaryArray, before: np.ndarray | None = None) -> n
 
 def bucket_rows(texts: pa.Array, longest: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row and bucket of every sequence of 1 to ``longest`` words, and the words of each row."""
-    parts = pc.split_pattern_regex(pc.ascii_lower(texts.cast(pa.large_string())), NO_WORD)
+    parts = pc.split_pattern_regex(texts.cast(pa.large_string()), NO_WORD)
     rows, words = pc.list_parent_indices(parts), pc.list_flatten(parts)
     filled = pc.greater(pc.binary_length(words), 0)
     rows, words = rows.filter(filled).to_numpy(), words.filter(filled).dictionary_encode()
-    names, numbers = words.dictionary.cast(pa.large_binary()), words.indices.to_numpy().astype(np.int64)
+    # Only the words found are lower-cased: Arrow does so wrongly for a slice of texts that was cast.
+    names, numbers = pc.ascii_lower(words.dictionary).cast(pa.large_binary()), words.indices.to_numpy().astype(np.int64)
     sums = checksums(names)
     found_rows, found_buckets = [rows], [(sums % np.uint32(buckets)).astype(np.int64)[numbers]]
     spaced = pc.binary_join_element_wise(pa.scalar(b"", pa.large_binary()), names, pa.scalar(b" ", pa.large_binary()))

@@ -126,6 +126,15 @@ def test_long_texts_are_handled_in_slices():
     assert [b.num_rows for b in batches.slices([batch])] == [1, 1, 1, 2]
 
 
+@pytest.mark.parametrize("longest", [1, 2])
+def test_buckets_of_a_slice_are_those_of_its_texts(longest):
+    texts = ["Some tax LAW", "the Sun, the sun", "", "é10 " + "W" * 40, "end"]
+    part = resampling.bucket_rows(pa.array(texts).slice(1, 3), longest, 500)
+    alone = resampling.bucket_rows(pa.array(texts[1:4]), longest, 500)
+    assert [found.tolist() for found in part] == [found.tolist() for found in alone]
+    assert part[2].tolist() == [4, 0, 2]
+
+
 def test_empty_tables(spark):
     none, some = documents(spark, []), documents(spark, ["one text"])
     assert periodic.collapse_runs(none).count() == common_lines.drop_common_lines(none).count() == 0
