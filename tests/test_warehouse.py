@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -83,6 +84,25 @@ def test_reports_of_no_lines_are_empty(spark, small_location, name):
     assert getattr(reports, name)(spark, nothing).count() == 0
 
 
+def test_purchase_sequences_write_no_more_than_the_purchases(spark, monkeypatch):
+    from itertools import product
+    from retail_analytics.operators import journeys
+    copies = []
+    monkeypatch.setattr(journeys, "materialize", lambda df: copies.append(df.count()) or df)
+    days = {1: ["ab", "abc", "b", "ac", "abc"], 2: ["abc", "a", "abc", "b", "ac"], 3: ["c", "b"], 4: ["a"]}
+    rows = [(who, kind, dt.date(2020, 1, 1 + i)) for who, bought in days.items() for i, kinds in enumerate(bought) for kind in kinds]
+    found = journeys.purchase_sequences(spark.createDataFrame(rows, "customer_id long, subcategory string, order_date date"), 0.5)
+
+    def follows(bought, steps):
+        left = iter(bought)
+        return all(any(step in kinds for kinds in left) for step in steps)
+
+    counts = {steps: sum(follows(bought, steps) for bought in days.values()) for n in range(6) for steps in product("abc", repeat=n)}
+    expected = {(" > ".join(s), len(s), n, n / 4, n / counts[s[:-1]]) for s, n in counts.items() if s and n >= 2}
+    assert set(map(tuple, found.collect())) == expected and found.count() == len(expected) > len(rows)
+    assert max(copies) <= len(rows)
+
+
 def test_a_rate_holds_until_the_next_one(spark):
     from retail_analytics.operators.currency import profit_last_known_rate
     rates = spark.createDataFrame([("2020-01-05", "EUR", "0.9"), ("2020-01-05", "EUR", "0.9"), ("2020-01-08", "EUR", "0.8"), ("2020-03-01", "EUR", "0.1")],
