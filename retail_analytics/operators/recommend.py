@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_analytics.session import materialize
 
-BLOCK_PRODUCTS = 500  # products that a task scores at once
-PART_CUSTOMERS = 50_000  # customers that a task scores
-STEP_PRODUCTS = 20_000  # bought products whose likenesses are added up in one step
+BLOCK_PRODUCTS = 3_000  # products that a task scores at once
+PART_CUSTOMERS = 250_000  # customers that a task scores at most, about; each part gets a copy of the likenesses
+FEW_CUSTOMERS = 5_000  # customers that are worth a task of their own
+MIN_PARTS = 24  # parts that more customers than that are dealt to
+STEP_PRODUCTS = 2_000  # bought products whose likenesses are added up in one step
 
 
 def product_likeness(baskets: DataFrame) -> DataFrame:
@@ -21,11 +24,13 @@ def product_likeness(baskets: DataFrame) -> DataFrame:
     product of each one's buyers. ``baskets`` has each customer's ``products``.
     """
     buyers = baskets.select(F.explode("products").alias("product_id")).groupBy("product_id").count()
-    pairs = baskets.select("products", F.explode("products").alias("a")).select("a", F.explode("products").alias("b")).where("a <> b")
+    pairs = baskets.select("products", F.explode("products").alias("a")).select("a", F.explode("products").alias("b")).where("a < b")
     both = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("both"))
-    return (both.join(buyers.select(F.col("product_id").alias("a"), F.col("count").alias("n_a")), "a")
+    alike = (both.join(buyers.select(F.col("product_id").alias("a"), F.col("count").alias("n_a")), "a")
             .join(buyers.select(F.col("product_id").alias("b"), F.col("count").alias("n_b")), "b")
             .select("a", "b", (F.col("both") / F.sqrt(F.col("n_a") * F.col("n_b"))).alias("alike")))
+    either_way = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    return alike.select(either_way.alias("pair"), "alike").select("pair.a", "pair.b", "alike")
 
 
 def recommend_products(sales: DataFrame, k: int = 10) -> DataFrame:
@@ -40,21 +45,24 @@ def recommend_products(sales: DataFrame, k: int = 10) -> DataFrame:
     The best ``k`` of each block then compete.
     """
     baskets = materialize(sales.select("customer_id", "product_id").distinct().groupBy("customer_id").agg(F.collect_list("product_id").alias("products")))
-    parts = -(-max(baskets.count(), 1) // PART_CUSTOMERS)
+    customers = max(baskets.count(), 1)
+    parts = max(-(-customers // PART_CUSTOMERS), min(MIN_PARTS, -(-customers // FEW_CUSTOMERS)))
     alike = materialize(product_likeness(baskets))
     products = alike.select("b").distinct()
     blocks = -(-max(products.count(), 1) // BLOCK_PRODUCTS)
     block = F.pmod(F.xxhash64("b"), F.lit(blocks)).cast("int")
-    matrix = alike.withColumn("block", block).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    rows = alike.groupBy("a", block.alias("block")).agg(F.collect_list(F.struct("b", "alike")).alias("cells"))
+    matrix = rows.select("a", "block", F.col("cells.b").alias("b"), F.col("cells.alike").alias("alike"),
+                         F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
     buyers = baskets.select("customer_id", "products", F.pmod(F.xxhash64("customer_id"), F.lit(parts)).cast("int").alias("part"),
                             F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
 
     def score(customers: pa.Table, cells: pa.Table) -> pa.Table:
-        a, b = cells["a"].to_numpy(), cells["b"].to_numpy()
-        known, rows = np.unique(a, return_inverse=True)
+        b = pc.list_flatten(cells["b"]).to_numpy()
+        known, rows = np.unique(np.repeat(cells["a"].to_numpy(), pc.list_value_length(cells["b"]).to_numpy()), return_inverse=True)
         offered, columns = np.unique(b, return_inverse=True)
         likeness = np.zeros((len(known) + 1, len(offered)))  # the last row is that of products like none here
-        likeness[rows, columns] = cells["alike"].to_numpy()
+        likeness[rows, columns] = pc.list_flatten(cells["alike"]).to_numpy()
         lists = customers["products"].combine_chunks()
         bought, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())
         ids, out, start = customers["customer_id"].to_numpy(), [], 0
@@ -64,16 +72,21 @@ def recommend_products(sales: DataFrame, k: int = 10) -> DataFrame:
             own = bought[first:ends[stop - 1]]
             begins = np.r_[first, ends[start:stop - 1]] - first
             place = np.minimum(np.searchsorted(known, own), len(known) - 1)
-            scores = np.add.reduceat(likeness[np.where(known[place] == own, place, len(known))], begins)
-            scores = np.floor(scores * 1e6 + 0.5) / 1e6
+            row = np.where(known[place] == own, place, len(known))
+            scores = np.empty((stop - start, len(offered)))
+            for i, (begin, end) in enumerate(zip(begins, np.r_[begins[1:], len(own)])):
+                likeness[row[begin:end]].sum(axis=0, out=scores[i])  # several times as fast as reduceat on all
+            scores = np.floor(scores * 1e6 + 0.5).astype(np.int64)
             owner = np.repeat(np.arange(stop - start), np.diff(np.r_[begins, len(own)]))
             column = np.minimum(np.searchsorted(offered, own), len(offered) - 1)
             here = offered[column] == own
             scores[owner[here], column[here]] = 0
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            found = np.take_along_axis(scores, best, 1)
+            # One number holds a score and, for equal ones, the place from the last product.
+            ranked = scores * len(offered) + np.arange(len(offered))[::-1]
+            best = np.partition(ranked, -min(k, len(offered)), axis=1)[:, -k:]
+            found, place = np.divmod(best, len(offered))
             good = found > 0
-            out.append((np.repeat(ids[start:stop], good.sum(1)), offered[best][good], found[good]))
+            out.append((np.repeat(ids[start:stop], good.sum(1)), offered[::-1][place[good]], found[good] / 1e6))
             start = stop
         ids, items, scores = (np.concatenate([np.empty(0, kind), *[o[i] for o in out]]) for i, kind in enumerate((np.int64, np.int64, float)))
         return pa.table({"customer_id": ids, "product_id": items, "score": scores})

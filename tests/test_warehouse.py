@@ -103,6 +103,23 @@ def test_purchase_sequences_write_no_more_than_the_purchases(spark, monkeypatch)
     assert max(copies) <= len(rows)
 
 
+def test_recommendations_are_the_same_in_parts_and_blocks(spark, monkeypatch):
+    from retail_analytics.operators import recommend
+    monkeypatch.setattr(recommend, "FEW_CUSTOMERS", 4)
+    monkeypatch.setattr(recommend, "BLOCK_PRODUCTS", 3)
+    monkeypatch.setattr(recommend, "STEP_PRODUCTS", 5)
+    bought = {who: {(who * step) % 11 for step in range(1, 2 + who % 5)} for who in range(1, 20)} | {20: {50}}
+    buyers = {item: {who for who, items in bought.items() if item in items} for items in bought.values() for item in items}
+    alike = {(a, b): len(buyers[a] & buyers[b]) / (len(buyers[a]) * len(buyers[b])) ** 0.5 for a in buyers for b in buyers}
+    expected = set()
+    for who, items in bought.items():
+        scores = sorted((-round(sum(alike[a, b] for a in items), 6), b) for b in buyers if b not in items)
+        expected |= {(who, rank, b, -score) for rank, (score, b) in enumerate(scores[:4], 1) if score < 0}
+    sales = spark.createDataFrame([(who, item) for who, items in bought.items() for item in items] * 2, "customer_id long, product_id long")
+    found = recommend.recommend_products(sales, k=4).select("customer_id", "product_rank", "product_id", "score")
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_a_rate_holds_until_the_next_one(spark):
     from retail_analytics.operators.currency import profit_last_known_rate
     rates = spark.createDataFrame([("2020-01-05", "EUR", "0.9"), ("2020-01-05", "EUR", "0.9"), ("2020-01-08", "EUR", "0.8"), ("2020-03-01", "EUR", "0.1")],
