@@ -20,20 +20,41 @@ def monthly_profit(sales: DataFrame) -> DataFrame:
             .agg(F.sum("profit").alias("total_profit")))
 
 
-def sales_overview(sales: DataFrame, stores: DataFrame) -> DataFrame:
+def _numbered(rows: DataFrame, key: str, names: list[str], prefix: str) -> DataFrame:
+    """``rows`` with two numbers that are equal exactly where all ``names`` are:
+    the least ``key`` of these rows, and a rank among names that share it."""
+    least, rank = f"{prefix}_id", f"{prefix}_rank"
+    keyed = rows.withColumn(least, F.min(key).over(Window.partitionBy(*names)))
+    return keyed.withColumn(rank, F.dense_rank().over(Window.partitionBy(least).orderBy(*names)))
+
+
+def sales_overview(lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Profit, revenue and distinct orders by month, product name, store
     country and state, category and subcategory: the dashboard mart.
 
     Products that share a name fall in one row. ``total_orders`` is a
-    distinct count, so it cannot be summed across rows. The distinct count
-    is planned as a partial aggregation on (group, order_id) first, so a
-    huge order or store never lands whole in one task.
+    distinct count, so it cannot be summed across rows. Lines are dealt out
+    once, by their row of the mart, with numbers in place of all names; both
+    the distinct orders and the totals are found where they arrive. A row
+    holds one month of one product in one state, so no task gets much more
+    than its share.
     """
-    located = sales.join(bounded_broadcast(stores.select("store_id", "country", "state")), "store_id")
-    return (located.groupBy("ymd", "product_name", "country", "state", "category", "subcategory")
-            .agg(F.sum("profit").alias("total_profit"),
-                 F.sum("revenue").alias("total_revenue"),
-                 F.count_distinct("order_id").alias("total_orders")))
+    item, place = ["product_name", "category", "subcategory"], ["country", "state"]
+    prices = products.select("product_id", "unit_cost_usd", "unit_price_usd", *item)
+    items, places = _numbered(prices, "product_id", item, "item"), _numbered(stores.select("store_id", *place), "store_id", place, "place")
+    item_key, place_key = ["item_id", "item_rank"], ["place_id", "place_rank"]
+    price, units = F.col("unit_price_usd"), F.col("quantity")
+    row = ["ymd", *item_key, *place_key]
+    dealt = (lines.join(bounded_broadcast(items.drop(*item)), "product_id").join(bounded_broadcast(places.drop(*place)), "store_id")
+             .select(month_start(F.col("order_date")).alias("ymd"), *item_key, *place_key, "order_id",
+                     ((price - F.col("unit_cost_usd")) * units).alias("profit"), (price * units).alias("revenue")).repartition(*row))
+    # Sorted by order, each order counts once: where it differs from the line before. Sorting takes less memory than a hash table of orders.
+    before = F.lag("order_id").over(Window.partitionBy(*row).orderBy("order_id"))
+    totals = dealt.withColumn("new", F.when(~F.col("order_id").eqNullSafe(before), 1)).groupBy(*row).agg(
+        F.sum("profit").alias("total_profit"), F.sum("revenue").alias("total_revenue"), F.count("new").alias("total_orders"))
+    return (totals.join(bounded_broadcast(items.select(*item_key, *item).distinct()), item_key)
+            .join(bounded_broadcast(places.select(*place_key, *place).distinct()), place_key)
+            .select("ymd", *item[:1], *place, *item[1:], "total_profit", "total_revenue", "total_orders"))
 
 
 def product_margins(sales: DataFrame) -> DataFrame:

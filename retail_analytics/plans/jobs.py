@@ -209,10 +209,6 @@ def upsert_order_lines(spark: SparkSession, location: str, target: str | None =
     return conform(read_mart(spark, table), R.LINE_COLUMNS)
 
 
-def _overview_months(lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    return S.sales_overview(L.priced_lines(lines, products), stores)
-
-
 def incremental_marts_refresh(spark: SparkSession, location: str, target: str | None = None,
                               days_per_step: int = DAYS_PER_STEP, max_steps: int | None = None) -> DataFrame:
     """After each ingestion-day batch is merged into the line table, rewrite
@@ -231,7 +227,7 @@ def incremental_marts_refresh(spark: SparkSession, location: str, target: str |
         months = merge_lines(spark, _batch(order_lines, days), table)
         if months:
             lines = read_mart(spark, table).where(in_months(months))
-            write_months(conform(_overview_months(lines, products, stores), R.SALES_OVERVIEW_COLUMNS), mart, months)
+            write_months(conform(S.sales_overview(lines, products, stores), R.SALES_OVERVIEW_COLUMNS), mart, months)
         finish_merge(spark, table)
         write_progress(spark, progress_path, {"last_day": days[-1].isoformat()})
     return conform(read_mart(spark, mart), R.SALES_OVERVIEW_COLUMNS)
@@ -246,7 +242,7 @@ def refresh_sales_overview_mart(spark: SparkSession, location: str, target: str
     root = target or job_root(spark, "refresh_sales_overview_mart")
     order_lines, products, stores = (read_table(spark, location, n) for n in ("order_lines", "products", "stores"))
     lines = L.latest_lines(order_lines)
-    replace_table(conform(S.sales_overview(L.priced_lines(lines, products), stores), R.SALES_OVERVIEW_COLUMNS),
+    replace_table(conform(S.sales_overview(lines, products, stores), R.SALES_OVERVIEW_COLUMNS),
                   f"{root}/sales_overview")
     replace_table(conform(CAL.calendar_from_sales(lines), R.CALENDAR_COLUMNS), f"{root}/calendar")
     return conform(read_mart(spark, f"{root}/sales_overview"), R.SALES_OVERVIEW_COLUMNS)
@@ -383,7 +379,7 @@ def nightly_marts_refresh(spark: SparkSession, location: str, target: str | None
         ("current_order_lines", lambda: replace_table(conform(L.latest_lines(order_lines), R.LINE_COLUMNS), f"{root}/current_order_lines")),
         ("sales_lines", lambda: replace_table(conform(L.priced_lines(current(), products), R.SALES_LINES_COLUMNS),
                                               f"{root}/sales_lines", partition_by=["ymd"])),
-        ("sales_overview", lambda: replace_table(conform(S.sales_overview(priced_lines(), stores),
+        ("sales_overview", lambda: replace_table(conform(S.sales_overview(current(), products, stores),
                                                          R.SALES_OVERVIEW_COLUMNS), f"{root}/sales_overview")),
         ("monthly_profits", lambda: replace_table(conform(S.monthly_profit(priced_lines()),
                                                           R.MONTHLY_PROFIT_COLUMNS), f"{root}/monthly_profits")),

@@ -104,8 +104,8 @@ def monthly_profit(spark: SparkSession, location: str) -> DataFrame:
 def sales_overview(spark: SparkSession, location: str) -> DataFrame:
     """The dashboard mart: profit, revenue and orders by month, product and
     store location."""
-    stores = read_table(spark, location, "stores")
-    return conform(S.sales_overview(priced(spark, location), stores), SALES_OVERVIEW_COLUMNS)
+    products, stores = _read(spark, location, "products", "stores")
+    return conform(S.sales_overview(current_lines(spark, location), products, stores), SALES_OVERVIEW_COLUMNS)
 
 
 def product_margins(spark: SparkSession, location: str) -> DataFrame:

@@ -74,7 +74,7 @@ def _missing_marts(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     sales = L.priced_lines(lines, tables["products"])
     builders = {
         "monthly_profits": lambda: conform(S.monthly_profit(sales), R.MONTHLY_PROFIT_COLUMNS),
-        "sales_overview": lambda: conform(S.sales_overview(sales, tables["stores"]), R.SALES_OVERVIEW_COLUMNS),
+        "sales_overview": lambda: conform(S.sales_overview(lines, tables["products"], tables["stores"]), R.SALES_OVERVIEW_COLUMNS),
         "cohort_analysis": lambda: conform(RT.cohort_analysis(lines, tables["customers"]), R.COHORT_COLUMNS),
     }
     for name, build in builders.items():

@@ -203,7 +203,7 @@ def stream_sales_overview(spark: SparkSession, location: str, target: str | None
     """The dashboard mart kept current from the stream."""
     products, stores = read_table(spark, location, "products"), read_table(spark, location, "stores")
     root = _month_marts(spark, "stream_sales_overview", location, target, source,
-                        {"sales_overview": lambda lines: S.sales_overview(L.priced_lines(lines, products), stores)})
+                        {"sales_overview": lambda lines: S.sales_overview(lines, products, stores)})
     return conform(spark.read.parquet(f"{root}/sales_overview"), R.SALES_OVERVIEW_COLUMNS)
 
 
