@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retail_analytics.functions import conform
-from retail_analytics.operators import dimensions
+from retail_analytics.operators import baskets, dimensions
 from retail_analytics.plans import reports, warehouse
 from retail_analytics.sources import read_mart
 from tests.test_jobs import same
@@ -130,3 +130,12 @@ def test_a_rate_holds_until_the_next_one(spark):
     sales = sales.select("order_id", F.to_date("day").alias("order_date"), "currency_code", F.lit(10).alias("profit"))
     found = profit_last_known_rate(sales, rates, F.to_date(F.lit("2020-02-20")))
     assert {r.order_id: r.profit_local and float(r.profit_local) for r in found.collect()} == {1: None, 2: 9.0, 3: 9.0, 4: 8.0, 5: None, 6: None}
+
+
+def test_rules_are_mined_in_more_tasks_for_more_baskets(spark, small_location, monkeypatch):
+    expected, tasks, mine = reports.product_association_rules(spark, small_location, 0.01).collect(), [], baskets.FPGrowth
+    monkeypatch.setattr(baskets, "FPGrowth", lambda **options: tasks.append(options["numPartitions"]) or mine(**options))
+    monkeypatch.setattr(baskets, "BASKETS_PER_TASK", 100)
+    found = reports.product_association_rules(spark, small_location, 0.01).collect()
+    orders = reports.priced(spark, small_location).select("order_id").distinct().count()
+    assert tasks == [-(-orders // 100)] and sorted(found) == sorted(expected)
