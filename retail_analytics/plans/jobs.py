@@ -315,8 +315,9 @@ def profit_report_job(spark: SparkSession, location: str, target: str | None = N
     monthly_path = f"{root}/monthly_profits"
     if table_exists(spark, monthly_path):
         raise FileExistsError(f"{monthly_path} already exists")
-    lines = L.latest_lines(t["order_lines"])
-    sales = materialize(L.priced_lines(lines, t["products"]))
+    # All reports start from one saved copy of the current lines; prices join from the small product table.
+    lines = materialize(L.latest_lines(t["order_lines"]))
+    sales = L.priced_lines(lines, t["products"])
     outputs = {
         "cumulative_profit_growth": conform(S.cumulative_profit_growth(sales), R.GROWTH_COLUMNS),
         "high_growth_months": conform(S.high_growth_months(sales), R.GROWTH_COLUMNS),

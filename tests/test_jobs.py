@@ -145,3 +145,10 @@ def test_quarantine_keeps_each_rejection_once(spark, small_location, root):
     found = jobs.quarantine_order_lines(spark, small_location, root)
     jobs.quarantine_order_lines(spark, small_location, root)
     assert same(found, read_mart(spark, f"{root}/quarantine_order_lines"))
+
+
+def test_profit_reports_read_the_export_once(spark, small_location, root, monkeypatch):
+    read, replace = {}, jobs.replace_table
+    monkeypatch.setattr(jobs, "replace_table", lambda df, path: read.update({path: df.inputFiles()}) or replace(df, path))
+    jobs.profit_report_job(spark, small_location, root)
+    assert len(read) == 11 and not any("order_lines.parquet" in name for names in read.values() for name in names)
