@@ -81,8 +81,11 @@ def ingest_order_lines(spark: SparkSession, location: str, target: str | None =
     root = target or job_root(spark, "ingest_order_lines")
     tables = {n: validate_schema(read_table(spark, location, n, declared=False), n)
               for n in ("order_lines", "customers", "products", "stores")}
-    rejections = materialize(Q.line_rejections(L.latest_lines(tables["order_lines"]), tables["customers"],
-                                               tables["products"], tables["stores"]))
+    return _ingest(spark, L.latest_lines(tables["order_lines"]), tables, root)
+
+
+def _ingest(spark: SparkSession, lines: DataFrame, tables: dict[str, DataFrame], root: str) -> DataFrame:
+    rejections = materialize(Q.line_rejections(lines, tables["customers"], tables["products"], tables["stores"]))
     clean_path, quarantine_path = f"{root}/clean_order_lines", f"{root}/quarantine_order_lines"
     replace_table(conform(Q.clean_lines(rejections), R.LINE_COLUMNS), clean_path, partition_by=None)
     _append_rejections(spark, conform(Q.quarantined_lines(rejections), R.QUARANTINE_COLUMNS), quarantine_path)
@@ -347,11 +350,11 @@ def nightly_marts_refresh(spark: SparkSession, location: str, target: str | None
                           as_of_month=R.AS_OF_MONTH, stop_after: int | None = None) -> DataFrame:
     """Rebuild every mart in dependency order, resuming after a failure.
 
-    Steps: clean lines and quarantine (ingest), current line versions, priced
+    Steps: current line versions, clean lines and quarantine (ingest), priced
     lines, sales overview, monthly profit, churn segments and summary,
     monthly active customers and cohorts, calendar. The marts read the
-    current versions that the second step writes, so they equal the reports
-    of the same name and the raw export is deduplicated once for them. Each
+    current versions that the first step writes, so they equal the reports
+    of the same name and the raw export is deduplicated once. Each
     finished step is recorded with the state of the raw tables; a rerun after a
     failure skips recorded steps, unless a raw table or ``as_of_month`` has
     changed since, when it starts again. When the last step is done the record
@@ -366,18 +369,23 @@ def nightly_marts_refresh(spark: SparkSession, location: str, target: str | None
     progress = read_progress(spark, progress_path)
     done = progress.get("done", []) if progress.get("state") == state else []
 
-    def clean():
-        ingest_order_lines(spark, location, f"{root}/ingest")
-
     def current():
         return read_mart(spark, f"{root}/current_order_lines")
 
+    def save_current():
+        lines = validate_schema(read_table(spark, location, "order_lines", declared=False), "order_lines")
+        replace_table(conform(L.latest_lines(lines), R.LINE_COLUMNS), f"{root}/current_order_lines")
+
+    def clean():
+        tables = {n: validate_schema(read_table(spark, location, n, declared=False), n) for n in ("customers", "products", "stores")}
+        _ingest(spark, current(), tables, f"{root}/ingest")
+
     def priced_lines():
         return read_mart(spark, f"{root}/sales_lines")
 
     steps = [
+        ("current_order_lines", save_current),
         ("clean_order_lines", clean),
-        ("current_order_lines", lambda: replace_table(conform(L.latest_lines(order_lines), R.LINE_COLUMNS), f"{root}/current_order_lines")),
         ("sales_lines", lambda: replace_table(conform(L.priced_lines(current(), products), R.SALES_LINES_COLUMNS),
                                               f"{root}/sales_lines", partition_by=["ymd"])),
         ("sales_overview", lambda: replace_table(conform(S.sales_overview(current(), products, stores),

@@ -147,6 +147,14 @@ def test_quarantine_keeps_each_rejection_once(spark, small_location, root):
     assert same(found, read_mart(spark, f"{root}/quarantine_order_lines"))
 
 
+def test_a_night_removes_old_line_versions_once(spark, small_location, root, monkeypatch):
+    calls, latest = [], jobs.L.latest_lines
+    monkeypatch.setattr(jobs.L, "latest_lines", lambda lines: calls.append(1) or latest(lines))
+    jobs.nightly_marts_refresh(spark, small_location, root, stop_after=2)
+    assert len(calls) == 1
+    assert same(read_mart(spark, f"{root}/ingest/clean_order_lines"), reports.clean_order_lines(spark, small_location))
+
+
 def test_profit_reports_read_the_export_once(spark, small_location, root, monkeypatch):
     read, replace = {}, jobs.replace_table
     monkeypatch.setattr(jobs, "replace_table", lambda df, path: read.update({path: df.inputFiles()}) or replace(df, path))
