@@ -6,6 +6,8 @@ each replaced in one step.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,8 @@ from retail_analytics.operators import sales as S
 from retail_analytics.plans import reports as R
 from retail_analytics.plans.jobs import job_root
 from retail_analytics.session import materialize
-from retail_analytics.sources import load_tables, read_mart, replace_table
-from retail_analytics.sources.marts import table_exists
+from retail_analytics.sources import load_tables, read_mart, replace_table, write_mart
+from retail_analytics.sources.marts import table_exists, use_version
 
 CUSTOMER_DIM_COLUMNS = ("customer_id bigint, name string, gender string, birthday date, city string, state_code string, "
                         "state string, zip_code string, country string, continent string")
@@ -52,17 +54,20 @@ def publish_star_schema(spark: SparkSession, location: str, target: str | None =
     """
     root = target or job_root(spark, "publish_star_schema")
     tables = load_tables(spark, location, "order_lines", "customers", "products", "stores")
-    lines = materialize(L.latest_lines(tables["order_lines"]))
+    # The new fact is written first, as the dimensions look up its ids, but readers get it last.
+    version, facts = uuid.uuid4().hex, f"{root}/fact_sales"
+    write_mart(conform(D.sales_fact(L.latest_lines(tables["order_lines"]), tables["products"]), FACT_COLUMNS), f"{facts}/_versions/{version}")
+    lines = spark.read.parquet(f"{facts}/_versions/{version}")
     spellings = materialize(D.country_spellings(tables["customers"], tables["stores"]))
     outputs = {
         "dim_customers": conform(D.customer_dimension(tables["customers"], lines, spellings), CUSTOMER_DIM_COLUMNS),
         "dim_products": conform(D.product_dimension(tables["products"], lines), PRODUCT_DIM_COLUMNS),
         "dim_stores": conform(D.store_dimension(tables["stores"], lines, spellings), STORE_DIM_COLUMNS),
         "dim_calendar": conform(CAL.calendar_from_sales(lines), R.CALENDAR_COLUMNS),
-        "fact_sales": conform(D.sales_fact(lines, tables["products"]), FACT_COLUMNS),
     }
     for name, rows in outputs.items():
         replace_table(rows, f"{root}/{name}")
+    use_version(spark, facts, version)
     customers, products, stores, fact = (read_mart(spark, f"{root}/{n}") for n in ("dim_customers", "dim_products", "dim_stores", "fact_sales"))
     joined = (fact.join(bounded_broadcast(products.select("product_id", "category")), "product_id", "left")
               .join(bounded_broadcast(stores.select("store_id", F.col("country").alias("store_country"))), "store_id", "left")

@@ -101,4 +101,9 @@ def replace_table(df: DataFrame, target: str, partition_by: list[str] | None = N
         return
     target, version = target.rstrip("/"), uuid.uuid4().hex
     write_mart(df, f"{target}/_versions/{version}", partition_by=partition_by)
-    put_text(df.sparkSession, f"{target}/_current", version)
+    use_version(df.sparkSession, target, version)
+
+
+def use_version(spark: SparkSession, target: str, version: str) -> None:
+    """Switch readers of the table at path ``target`` to a complete version of it."""
+    put_text(spark, f"{target}/_current", version)

@@ -132,6 +132,14 @@ def test_a_rate_holds_until_the_next_one(spark):
     assert {r.order_id: r.profit_local and float(r.profit_local) for r in found.collect()} == {1: None, 2: 9.0, 3: 9.0, 4: 8.0, 5: None, 6: None}
 
 
+def test_star_schema_saves_the_lines_once(spark, small_location, root, monkeypatch):
+    copied, copy = [], warehouse.materialize
+    monkeypatch.setattr(warehouse, "materialize", lambda df: copied.extend(df.columns) or copy(df))
+    found = warehouse.publish_star_schema(spark, small_location, root)
+    assert "order_id" not in copied
+    assert found.count() == reports.current_lines(spark, small_location).count()
+
+
 def test_rules_are_mined_in_more_tasks_for_more_baskets(spark, small_location, monkeypatch):
     expected, tasks, mine = reports.product_association_rules(spark, small_location, 0.01).collect(), [], baskets.FPGrowth
     monkeypatch.setattr(baskets, "FPGrowth", lambda **options: tasks.append(options["numPartitions"]) or mine(**options))
