@@ -267,8 +267,8 @@ def churn_report_job(spark: SparkSession, location: str, target: str | None = No
     if table_exists(spark, paths["churn_analysis"]):
         raise FileExistsError(f"a churn report for {month} already exists: {paths['churn_analysis']}")
     customers, products = read_table(spark, location, "customers"), read_table(spark, location, "products")
-    lines = L.latest_lines(read_table(spark, location, "order_lines"))
-    sales = materialize(L.priced_lines(lines, products))
+    lines = materialize(L.latest_lines(read_table(spark, location, "order_lines")))
+    sales = L.priced_lines(lines, products)
     segments = materialize(RT.customer_segments(lines, sales, customers, month))
     replace_table(conform(RT.customer_activity(sales, customers, month), R.ACTIVITY_COLUMNS), paths["customer_activity"])
     replace_table(conform(segments, R.SEGMENTS_COLUMNS), paths["churn_segments"])
