@@ -19,10 +19,10 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from retail_analytics.functions import conform, month_start
+from retail_analytics.functions import bounded_broadcast, conform, month_start
 from retail_analytics.functions.frames import input_state
 from retail_analytics.operators import calendar as CAL
 from retail_analytics.operators import currency as CUR
@@ -142,15 +142,19 @@ def in_months(months: list[dt.date | None]) -> F.Column:
 def write_months(rows: DataFrame, table: str, months: list[dt.date | None]) -> None:
     """Replace the ``months`` of a table partitioned by ``ymd`` with ``rows``.
 
-    Spark swaps the partitions that the rows fall in; a month left without
-    rows gets an empty file.
+    Spark swaps the partitions that the rows fall in once all are written, so
+    ``rows`` may be read from the same table; a month left without rows gets
+    an empty file.
     """
-    rows = materialize(rows)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ymd").parquet(table)
-    present = {r["ymd"] for r in rows.select("ymd").distinct().collect()}
+    written = Observation()
+    observed = rows.observe(written, F.collect_set("ymd").alias("months"), F.count(F.when(F.col("ymd").isNull(), 1)).alias("undated"))
+    (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+     .partitionBy("ymd").parquet(table))
+    found = written.get
+    present = {*found["months"], *([None] if found["undated"] else [])}
     for month in set(months) - present:
         name = month.isoformat() if month else "__HIVE_DEFAULT_PARTITION__"
-        rows.drop("ymd").limit(0).write.mode("overwrite").parquet(f"{table}/ymd={name}")
+        rows.sparkSession.createDataFrame([], rows.drop("ymd").schema).write.mode("overwrite").parquet(f"{table}/ymd={name}")
 
 
 def merge_lines(spark: SparkSession, batch: DataFrame, table: str) -> list[dt.date | None]:
@@ -170,24 +174,42 @@ def merge_lines(spark: SparkSession, batch: DataFrame, table: str) -> list[dt.da
     incoming = materialize(L.latest_lines(batch).withColumn("ymd", month_start(F.col("order_date"))))
     record = f"{table}_months.json"
     months = {dt.date.fromisoformat(m) if m else None for m in read_progress(spark, record).get("months", [])}
-    stored = spark.read.schema(incoming.schema).parquet(table) if path_exists(spark, table) else incoming.limit(0)
-    # One pass over the stored keys finds the rows that the batch meets. Order numbers grow with
-    # time, so their range lets the scan skip the files of all earlier orders.
-    first, last = incoming.agg(F.min("order_id"), F.max("order_id")).first()
-    met = materialize(stored.where(F.col("order_id").between(first, last)).select(*LINE_KEY, F.col("ingested_at").alias("_at"), F.col("ymd").alias("_month"))
-                      .join(incoming.select(*LINE_KEY), LINE_KEY))
-    latest = met.groupBy(*LINE_KEY).agg(F.max("_at").alias("_at"))
-    winners = materialize(incoming.join(latest, LINE_KEY, "left").where("_at IS NULL OR ingested_at >= _at").drop("_at"))
-    months |= {r[0] for r in winners.select("ymd").union(
-        met.join(winners.select(*LINE_KEY), LINE_KEY, "left_semi").select("_month")).distinct().collect()}
+    if path_exists(spark, table):
+        stored = spark.read.schema(incoming.schema).parquet(table)
+        winners, replaced = _settle(incoming, stored)
+        months |= {r[0] for r in replaced.select("_month").distinct().collect()}
+    else:
+        stored, winners, replaced = None, incoming, None
+    months |= {r[0] for r in winners.select("ymd").distinct().collect()}
     if not months:
         return []
     write_progress(spark, record, {"months": [m.isoformat() if m else None for m in months]})
-    kept = stored.where(in_months(list(months))).join(winners.select(*LINE_KEY), LINE_KEY, "left_anti")
-    write_months(kept.unionByName(winners), table, list(months))
+    rows = winners
+    if stored is not None:
+        rows = stored.where(in_months(list(months))).join(bounded_broadcast(replaced.select(*LINE_KEY)), LINE_KEY, "left_anti").unionByName(winners)
+    # Lines of an order side by side take less room.
+    write_months(rows.sortWithinPartitions("ymd", *LINE_KEY), table, list(months))
     return sorted(months, key=lambda m: m or dt.date.min)
 
 
+def _settle(incoming: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``incoming`` lines to store, and key and month of the ``stored`` ones that they replace.
+
+    Most orders of a batch are new, so the orders that both hold are found
+    first, by their numbers alone; only their lines are compared.
+    """
+    # Order numbers grow with time, so their range lets the scan skip the files of all earlier orders.
+    first, last = incoming.agg(F.min("order_id"), F.max("order_id")).first()
+    near = stored.where(F.col("order_id").between(first, last))
+    shared = bounded_broadcast(materialize(near.select("order_id").distinct().join(incoming.select("order_id").distinct(), "order_id")))
+    again = incoming.join(shared, "order_id", "left_semi").select(*LINE_KEY, "ingested_at")
+    met = materialize(near.join(shared, "order_id", "left_semi")
+                      .select(*LINE_KEY, F.col("ingested_at").alias("_at"), F.col("ymd").alias("_month")).join(again, LINE_KEY))
+    latest = met.groupBy(*LINE_KEY, "ingested_at").agg(F.max("_at").alias("_at"))
+    outdated = materialize(latest.where(~F.coalesce(F.expr("_at IS NULL OR ingested_at >= _at"), F.lit(False))).select(*LINE_KEY))
+    return incoming.join(bounded_broadcast(outdated), LINE_KEY, "left_anti"), materialize(met.join(outdated, LINE_KEY, "left_anti"))
+
+
 def finish_merge(spark: SparkSession, table: str) -> None:
     """Forget the months of the last merge, once all that is built on them is written."""
     write_progress(spark, f"{table}_months.json", {})

@@ -116,6 +116,23 @@ def test_merge_again_after_a_stop(spark, small_location, root):
     jobs.finish_merge(spark, table)
 
 
+def test_a_merge_copies_only_what_arrives(spark, small_location, root, monkeypatch):
+    """Stored lines of the same month are written once, straight to their new files."""
+    month = spark.read.parquet(f"{small_location}/order_lines.parquet").where("trunc(order_date, 'month') = '2019-05-01'")
+    lines = month.dropDuplicates(["order_id", "line_item"]).localCheckpoint()
+    late = lines.orderBy("order_id", "line_item").limit(1)
+    copied, materialize = [], jobs.materialize
+    monkeypatch.setattr(jobs, "materialize", lambda df: copied.append(df.count()) or materialize(df))
+    jobs.merge_lines(spark, lines, f"{root}/lines")
+    assert sum(copied) == lines.count() > 20
+    copied.clear()
+    restated = late.withColumns({"quantity": F.lit(77), "ingested_at": F.expr("ingested_at + interval 3000 days")})  # made up for the test
+    jobs.merge_lines(spark, restated, f"{root}/lines")
+    assert sum(copied) < 10
+    stored = spark.read.parquet(f"{root}/lines").drop("ymd")
+    assert same(stored, lines.exceptAll(late).unionByName(restated))
+
+
 def test_next_night_rebuilds_every_mart(spark, small_location, root):
     first = {r.step: r.row_count for r in jobs.nightly_marts_refresh(spark, small_location, root).collect()}
     night = f"{root}/second"
