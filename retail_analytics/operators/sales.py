@@ -34,24 +34,29 @@ def sales_overview(lines: DataFrame, products: DataFrame, stores: DataFrame) ->
 
     Products that share a name fall in one row. ``total_orders`` is a
     distinct count, so it cannot be summed across rows. Lines are dealt out
-    once, by their row of the mart, with numbers in place of all names; both
-    the distinct orders and the totals are found where they arrive. A row
-    holds one month of one product in one state, so no task gets much more
-    than its share.
+    once, by their row of the mart, with small numbers in place of all names
+    and prices; both the distinct orders and the totals are found where they
+    arrive. A row holds one month of one product in one state, so no task gets
+    much more than its share.
     """
     item, place = ["product_name", "category", "subcategory"], ["country", "state"]
-    prices = products.select("product_id", "unit_cost_usd", "unit_price_usd", *item)
-    items, places = _numbered(prices, "product_id", item, "item"), _numbered(stores.select("store_id", *place), "store_id", place, "place")
+    prices = ["unit_cost_usd", "unit_price_usd"]
+    items = _numbered(products.select("product_id", *prices, *item), "product_id", item, "item")
+    places = _numbered(stores.select("store_id", *place), "store_id", place, "place")
     item_key, place_key = ["item_id", "item_rank"], ["place_id", "place_rank"]
-    price, units = F.col("unit_price_usd"), F.col("quantity")
     row = ["ymd", *item_key, *place_key]
-    dealt = (lines.join(bounded_broadcast(items.drop(*item)), "product_id").join(bounded_broadcast(places.drop(*place)), "store_id")
-             .select(month_start(F.col("order_date")).alias("ymd"), *item_key, *place_key, "order_id",
-                     ((price - F.col("unit_cost_usd")) * units).alias("profit"), (price * units).alias("revenue")).repartition(*row))
+    # An item's products mostly share their prices, so the number of a price is small.
+    items = items.withColumn("price_rank", F.dense_rank().over(Window.partitionBy(*item_key).orderBy(*prices)))
+    dealt = (lines.join(bounded_broadcast(items.select("product_id", *item_key, "price_rank")), "product_id")
+             .join(bounded_broadcast(places.drop(*place)), "store_id")
+             .select(month_start(F.col("order_date")).alias("ymd"), *item_key, *place_key, "price_rank", "order_id", "quantity").repartition(*row))
     # Sorted by order, each order counts once: where it differs from the line before. Sorting takes less memory than a hash table of orders.
     before = F.lag("order_id").over(Window.partitionBy(*row).orderBy("order_id"))
-    totals = dealt.withColumn("new", F.when(~F.col("order_id").eqNullSafe(before), 1)).groupBy(*row).agg(
-        F.sum("profit").alias("total_profit"), F.sum("revenue").alias("total_revenue"), F.count("new").alias("total_orders"))
+    price, units = F.col("unit_price_usd"), F.col("quantity")
+    sold = dealt.withColumn("new", F.when(~F.col("order_id").eqNullSafe(before), 1))
+    totals = sold.join(bounded_broadcast(items.select(*item_key, "price_rank", *prices).distinct()), [*item_key, "price_rank"]).groupBy(*row).agg(
+        F.sum((price - F.col("unit_cost_usd")) * units).alias("total_profit"), F.sum(price * units).alias("total_revenue"),
+        F.count("new").alias("total_orders"))
     return (totals.join(bounded_broadcast(items.select(*item_key, *item).distinct()), item_key)
             .join(bounded_broadcast(places.select(*place_key, *place).distinct()), place_key)
             .select("ymd", *item[:1], *place, *item[1:], "total_profit", "total_revenue", "total_orders"))

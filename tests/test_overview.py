@@ -17,6 +17,12 @@ def test_lines_are_dealt_out_once_without_names(spark, small_location):
     assert len(shuffles) == 1 and "product_name" not in shuffles[0]
 
 
+def test_lines_travel_without_amounts(spark, small_location):
+    lines = plan(reports.sales_overview(spark, small_location)).splitlines()
+    dealt = [below for line, below in zip(lines, lines[1:]) if "hashpartitioning(ymd" in line]
+    assert len(dealt) == 1 and "quantity" in dealt[0] and "_usd" not in dealt[0]
+
+
 def test_products_with_one_name_share_a_row(spark):
     tables = fixtures.tables(spark)
     computers = F.col("category") == "Computers"
