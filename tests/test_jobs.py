@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 import pytest
 
@@ -133,6 +134,30 @@ def test_a_merge_copies_only_what_arrives(spark, small_location, root, monkeypat
     assert same(stored, lines.exceptAll(late).unionByName(restated))
 
 
+def _files(table, month):
+    return {f.name for f in Path(table, f"ymd={month}").glob("*.parquet")}
+
+
+def test_months_that_only_gain_lines_keep_their_files(spark, small_location, root, monkeypatch):
+    table = f"{root}/lines"
+    lines = spark.read.parquet(f"{small_location}/order_lines.parquet").where("order_date >= '2019-05-01' AND order_date < '2019-07-01'")
+    lines = lines.dropDuplicates(["order_id", "line_item"]).localCheckpoint()
+    jobs.merge_lines(spark, lines, table)
+    may, june = _files(table, "2019-05-01"), _files(table, "2019-06-01")
+    first = lines.where("order_date < '2019-06-01'").orderBy("order_id", "line_item").limit(1)
+    late = first.withColumn("order_id", F.col("order_id") + 10**9)  # made up for the test, as is the next
+    restated = lines.where("order_date >= '2019-06-01'").orderBy("order_id", "line_item").limit(1).localCheckpoint()
+    new = restated.withColumns({"quantity": F.lit(77), "ingested_at": F.expr("ingested_at + interval 3000 days")})
+    assert len(jobs.merge_lines(spark, late.unionByName(new), table)) == 2
+    assert may < _files(table, "2019-05-01") and not june & _files(table, "2019-06-01")
+    expected = lines.exceptAll(restated).unionByName(new).unionByName(late)
+    assert same(spark.read.parquet(table).drop("ymd"), expected)
+    monkeypatch.setattr(jobs, "MAX_MONTH_FILES", 2)
+    jobs.merge_lines(spark, late.withColumn("order_id", F.col("order_id") + 1), table)
+    assert not may & _files(table, "2019-05-01")
+    assert spark.read.parquet(table).count() == expected.count() + 1
+
+
 def test_next_night_rebuilds_every_mart(spark, small_location, root):
     first = {r.step: r.row_count for r in jobs.nightly_marts_refresh(spark, small_location, root).collect()}
     night = f"{root}/second"
